@@ -27,6 +27,7 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_stage(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
+def write_stage(spark: SparkSession, df: DataFrame, job: str, name: str,
+                data_dir: str | None = None) -> DataFrame:
     """Write one named output of ``job`` below the work folder; read it back."""
-    return write_parquet(df, f"{job_dir(spark, job)}/{name}")
+    return write_parquet(df, f"{job_dir(spark, job, data_dir)}/{name}")

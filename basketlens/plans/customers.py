@@ -104,7 +104,7 @@ def base_table_of(lines: DataFrame) -> DataFrame:
 def customer_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base table, written as a table (replacing earlier output) and read back."""
     base = ops.base_table(cleaned_lines(spark, data_dir))
-    return write_stage(spark, base, "customer_base_table", "base")
+    return write_stage(spark, base, "customer_base_table", "base", data_dir)
 
 
 LEADING_CUSTOMERS_BY_ID_SQL = f"""
@@ -151,7 +151,7 @@ FROM ({CUSTOMER_BASE_TABLE_SQL}) b
 
 def export_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the base table as CSV, key first; read it back as a feature table."""
-    path = f"{job_dir(spark, 'export_base_table')}/analytical_base_table"
+    path = f"{job_dir(spark, 'export_base_table', data_dir)}/analytical_base_table"
     write_features(ops.base_table(cleaned_lines(spark, data_dir)), path)
     return read_features(spark, path, key=CUSTOMER_ID)
 

@@ -122,12 +122,12 @@ WHERE loaded_at = first_at
 def drop_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines without their later re-deliveries, written as a table."""
     deduped = drop_redelivered(raw_lines(spark, data_dir))
-    return write_parquet(deduped, f"{job_dir(spark, 'drop_redelivered_lines')}/lines")
+    return write_parquet(deduped, f"{job_dir(spark, 'drop_redelivered_lines', data_dir)}/lines")
 
 
 def write_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned lines as a CSV folder with a header; read them back."""
-    path = f"{job_dir(spark, 'write_cleaned_lines')}/cleaned_lines"
+    path = f"{job_dir(spark, 'write_cleaned_lines', data_dir)}/cleaned_lines"
     write_transactions(cleaned_lines(spark, data_dir), path)
     types = dict(LINE_TYPES, customer_id="long")
     back = read_transactions(spark, path, missing_tokens=None, types=types)

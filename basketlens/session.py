@@ -9,6 +9,7 @@ registered as the checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
         sc.setCheckpointDir(configured or fallback)
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """Stable output folder of one named job; reruns replace its contents."""
-    return posixpath.join(work_dir(spark), name)
+def dataset_tag(data_dir: str) -> str:
+    """Short, stable folder name for the dataset read from ``data_dir``."""
+    clean = data_dir.rstrip("/")
+    base = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in posixpath.basename(clean))
+    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:8]
+    return f"{base or 'data'}-{digest}"
+
+
+def job_dir(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
+    """Stable output folder of one named job; reruns replace its contents.
+
+    With ``data_dir`` the folder is specific to that dataset, so jobs over
+    different datasets never overwrite or merge into each other's tables.
+    """
+    root = posixpath.join(work_dir(spark), name)
+    return posixpath.join(root, dataset_tag(data_dir)) if data_dir else root
