@@ -11,10 +11,10 @@ Starts come from one of two seedings:
 * ``k-means||`` (Bahmani et al., 2012), Spark ML's scalable parallel start.
 
 Lloyd iterations then alternate assignment and per-cluster means.  Each
-iteration is one pass: centroids travel as literals, each row computes its
-nearest centroid under the current and the previous centroids, and a grouped
-aggregate returns the new means, the sizes and how many rows changed cluster.
-Only ``k x d`` numbers reach the driver.  The loop stops when no row changes
+iteration is one pass: centroids travel in the task closure, each task finds
+every row's nearest centroid under the current and the previous centroids
+and emits per-cluster sums, sizes and how many rows changed cluster.  Only
+``tasks x k x d`` numbers reach the driver.  The loop stops when no row changes
 cluster, so the result is a converged partition: every centroid is the mean
 of its members and every row sits in the cluster of its nearest centroid
 (exact ties go to the lower number).  Clusters are finally numbered
@@ -23,8 +23,12 @@ of its members and every row sits in the cluster of its nearest centroid
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -102,29 +106,93 @@ def kmeans_parallel_starts(points: DataFrame, k: int, seed: int) -> list[list[fl
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
+def nearest_np(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Index of the nearest centre for each row of ``x``; ties to the lower index."""
+    d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return d2.argmin(axis=1)
+
+
+def _stack(batch: pd.DataFrame, d: int) -> np.ndarray:
+    col = batch[_FEATURES]
+    if len(col) == 0:
+        return np.zeros((0, d))
+    return np.stack([np.asarray(v, dtype="float64") for v in col])
+
+
+_SUMS_SCHEMA = "c INT, sums ARRAY<DOUBLE>, n BIGINT, changed BIGINT"
+
+
+def _step(centres: list[list[float]], prev: list[list[float]] | None):
+    cur_c = np.asarray(centres, dtype="float64")
+    prev_c = np.asarray(prev, dtype="float64") if prev is not None else None
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        k, d = cur_c.shape
+        sums = np.zeros((k, d))
+        counts = np.zeros(k, dtype="int64")
+        changed = np.zeros(k, dtype="int64")
+        for b in batches:
+            x = _stack(b, d)
+            if len(x) == 0:
+                continue
+            lab = nearest_np(x, cur_c)
+            moved = lab != nearest_np(x, prev_c) if prev_c is not None else np.ones(len(x), bool)
+            np.add.at(sums, lab, x)
+            counts += np.bincount(lab, minlength=k)
+            changed += np.bincount(lab[moved], minlength=k)
+        yield pd.DataFrame({"c": np.arange(k, dtype="int32"), "sums": [r for r in sums],
+                            "n": counts, "changed": changed})
+    return run
+
+
 def lloyd(points: DataFrame, centres: list[list[float]], max_iter: int = 300
           ) -> tuple[list[list[float]], int, bool]:
-    """Lloyd iterations until no row changes cluster (or ``max_iter``)."""
-    x = F.col(_FEATURES)
+    """Lloyd iterations until no row changes cluster (or ``max_iter``).
+
+    Each iteration is one pass: every task assigns its rows to the nearest
+    current centroid (NumPy over Arrow batches) and emits per-cluster sums,
+    sizes and how many rows moved since the previous centroids -- ``k`` rows
+    per task, like a map-side combine.  The driver adds them up; an empty
+    cluster keeps its centre.
+    """
+    feats = points.select(_FEATURES)
     prev: list[list[float]] | None = None
     for it in range(1, max_iter + 1):
-        cur = nearest(x, centres)
-        changed = (cur != nearest(x, prev)) if prev is not None else F.lit(True)
-        stats = (points.select(array_to_vector(x).alias("_v"), cur.alias("_c"), changed.alias("_ch"))
-                 .groupBy("_c")
-                 .agg(Summarizer.mean(F.col("_v")).alias("_m"),
-                      F.count_if(F.col("_ch")).alias("_n_changed"))
-                 .collect())
-        n_changed = sum(r["_n_changed"] for r in stats)
+        parts = feats.mapInPandas(_step(centres, prev), _SUMS_SCHEMA).collect()
+        k, d = len(centres), len(centres[0])
+        sums = np.zeros((k, d))
+        counts = np.zeros(k, dtype="int64")
+        n_changed = 0
+        for r in parts:
+            sums[r["c"]] += np.asarray(r["sums"])
+            counts[r["c"]] += r["n"]
+            n_changed += r["changed"]
         if prev is not None and n_changed == 0:
             return centres, it, True
-        new = [list(c) for c in centres]
-        for r in stats:
-            new[r["_c"]] = list(map(float, r["_m"].toArray()))
+        new = [list(sums[j] / counts[j]) if counts[j] else list(centres[j]) for j in range(k)]
         prev, centres = centres, new
     return centres, max_iter, False
 
 
+def _labels(centres: list[list[float]], key: str, out: str):
+    c = np.asarray(centres, dtype="float64")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            x = _stack(b, c.shape[1])
+            lab = nearest_np(x, c) if len(x) else np.zeros(0, dtype="int64")
+            yield pd.DataFrame({key: b[key].values, out: lab.astype("int32")})
+    return run
+
+
+def nearest_labels(points: DataFrame, centres: list[list[float]], key: str,
+                   column: str = _FEATURES, out: str = "cluster") -> DataFrame:
+    """``(key, out)``: each row's nearest centre, computed as in the iterations."""
+    key_type = points.schema[key].dataType.simpleString()
+    src = points.select(key, F.col(column).cast("array<double>").alias(_FEATURES))
+    return src.mapInPandas(_labels(centres, key, out), f"{key} {key_type}, {out} INT")
+
+
 def kmeans(features: DataFrame, column: str, key: str, k: int = 3, seed: int = 123,
            init: str = "k-means++", max_iter: int = 300) -> KMeansResult:
     """Fit k-means on ``features[column]`` (ARRAY<DOUBLE>) keyed by ``key``.
@@ -142,17 +210,18 @@ def kmeans(features: DataFrame, column: str, key: str, k: int = 3, seed: int = 1
         raise ValueError("init must be 'k-means++' or 'k-means||'")
     centres, iterations, converged = lloyd(points, starts, max_iter)
     # Number clusters by their smallest key.
-    firsts = (points.select(key, nearest(F.col(_FEATURES), centres).alias("_c"))
+    firsts = (nearest_labels(points, centres, key, out="_c")
               .groupBy("_c").agg(F.min(key).alias("_first")).collect())
     order = [r["_c"] for r in sorted(firsts, key=lambda r: r["_first"])]
     order += [c for c in range(len(centres)) if c not in order]
     return KMeansResult([centres[c] for c in order], iterations, converged)
 
 
-def assign(features: DataFrame, column: str, result: KMeansResult, out: str = "cluster") -> DataFrame:
-    """Add the nearest-centroid label as ``out`` (INT)."""
-    x = F.col(column).cast("array<double>")
-    return features.withColumn(out, nearest(x, result.centroids).cast("int"))
+def assign(features: DataFrame, column: str, result: KMeansResult, key: str,
+           out: str = "cluster") -> DataFrame:
+    """Add the nearest-centroid label as ``out`` (INT), joined back on ``key``."""
+    labels = nearest_labels(features, result.centroids, key, column, out)
+    return features.join(labels, key, "inner")
 
 
 def centroid_table(spark, result: KMeansResult, feature_names: list[str]) -> DataFrame:

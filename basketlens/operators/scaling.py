@@ -14,9 +14,12 @@ blown up when scores are whitened.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,24 +44,38 @@ def fit_scaling(df: DataFrame, columns: Sequence[str] = (),
                 array_columns: dict[str, int] | None = None) -> ScalingStats:
     """Means and population deviations of scalar columns and array positions.
 
-    ``array_columns`` maps an array column to its length.
+    ``array_columns`` maps an array column to its length.  Arrays must not
+    hold null entries; their statistics come from Spark ML's ``Summarizer``,
+    a single vector aggregate.
     """
     array_columns = array_columns or {}
     aggs: list[Column] = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+    # Array features: one vector aggregate per array instead of 2 x d scalar ones.
     for j, (a, n) in enumerate(array_columns.items()):
-        for p in range(n):
-            x = F.try_element_at(F.col(a), F.lit(p + 1)).cast("double")
-            aggs += [F.avg(x).alias(f"am{j}_{p}"), F.stddev_pop(x).alias(f"as{j}_{p}")]
+        if n > 0:
+            vec = array_to_vector(F.col(a).cast("array<double>"))
+            aggs.append(Summarizer.metrics("mean", "variance", "count").summary(vec).alias(f"v{j}"))
     if not aggs:
         return ScalingStats({}, {}, {}, {})
     row = df.agg(*aggs).first().asDict()
     means = {c: row[f"m{i}"] for i, c in enumerate(columns)}
     stds = {c: row[f"s{i}"] for i, c in enumerate(columns)}
-    amean = {a: [row[f"am{j}_{p}"] for p in range(n)] for j, (a, n) in enumerate(array_columns.items())}
-    astd = {a: [row[f"as{j}_{p}"] for p in range(n)] for j, (a, n) in enumerate(array_columns.items())}
+    amean: dict[str, list[float | None]] = {}
+    astd: dict[str, list[float | None]] = {}
+    for j, (a, n) in enumerate(array_columns.items()):
+        summary = row.get(f"v{j}")
+        count = int(summary["count"]) if summary is not None else 0
+        if n == 0 or count == 0:
+            amean[a], astd[a] = [None] * n, [None] * n
+            continue
+        mean = summary["mean"].toArray()
+        # Sample variance to population variance.
+        var = summary["variance"].toArray() * ((count - 1) / count)
+        amean[a] = [float(m) for m in mean]
+        astd[a] = [float(math.sqrt(max(v, 0.0))) for v in var]
     return ScalingStats(means, stds, amean, astd)
 
 

@@ -71,7 +71,7 @@ def segment(stages: Stages, feature_set: str, k: int = K, seed: int = SEED,
     table, out_cols, names = _feature_table(stages, feature_set)
     points = table.checkpoint(eager=True)
     result = km.kmeans(points, FEATURES, CUSTOMER_ID, k=k, seed=seed, init=init, max_iter=max_iter)
-    labelled = km.assign(points, FEATURES, result).select(*out_cols, "cluster")
+    labelled = km.assign(points, FEATURES, result, CUSTOMER_ID).select(*out_cols, "cluster")
     return Segmentation(labelled, result, names)
 
 
