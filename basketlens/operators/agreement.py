@@ -23,8 +23,9 @@ _DEC = "decimal(38,0)"
 
 
 def _pairs(x: Column) -> Column:
-    x = x.cast(_DEC)
-    return x * (x - F.lit(1)) / F.lit(2)
+    """``c(x) = x (x - 1) / 2`` exactly, as DECIMAL(38,0)."""
+    x = x.cast("long")
+    return F.shiftright(x * (x - F.lit(1)), 1).cast(_DEC)
 
 
 def contingency(a: DataFrame, b: DataFrame, key: str, label_a: str = "label_a",
