@@ -83,11 +83,11 @@ def cart_stats(lines: DataFrame) -> DataFrame:
     cart values divided by the number of carts.
     """
     carts = cart_sums(lines.filter(F.col(INVOICE_NO).isNotNull()))
-    return (_customer_cart_measures(carts)
+    return (customer_cart_measures(carts)
             .select(CUSTOMER_ID, "avg_cart_value", "min_cart_value", "max_cart_value"))
 
 
-def _customer_cart_measures(carts: DataFrame) -> DataFrame:
+def customer_cart_measures(carts: DataFrame) -> DataFrame:
     in_cart = F.col(INVOICE_NO).isNotNull()
     cart_value = F.when(in_cart, F.coalesce("_cart_sum", F.lit(0)))
     total = F.sum("_cart_sum")
@@ -112,7 +112,7 @@ def item_line_counts(lines: DataFrame, keep_null_codes: bool = False) -> DataFra
     return src.groupBy(CUSTOMER_ID, STOCK_CODE).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def _customer_item_measures(item_counts: DataFrame) -> DataFrame:
+def customer_item_measures(item_counts: DataFrame) -> DataFrame:
     coded = F.col(STOCK_CODE).isNotNull()
     return (item_counts.groupBy(CUSTOMER_ID)
             .agg(F.coalesce(F.sum(F.when(coded, F.col("n_lines"))), F.lit(0))
@@ -128,5 +128,5 @@ def base_table(lines: DataFrame) -> DataFrame:
     """
     carts = cart_sums(lines)
     items = item_line_counts(lines, keep_null_codes=True)
-    joined = _customer_cart_measures(carts).join(_customer_item_measures(items), CUSTOMER_ID, "left")
+    joined = customer_cart_measures(carts).join(customer_item_measures(items), CUSTOMER_ID, "left")
     return joined.select(CUSTOMER_ID, *BASE_MEASURES)
