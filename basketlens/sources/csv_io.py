@@ -62,7 +62,8 @@ _READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field is null; a quoted one ("") is the empty string.
+    "nullValue": "\u0001",
     "emptyValue": "",
     "inferSchema": "false",
     "encoding": "UTF-8",
