@@ -90,8 +90,14 @@ def base_with_items(base: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def active_features(features: DataFrame, lines: DataFrame) -> DataFrame:
-    """Feature rows whose customer appears among ``lines``, each kept once."""
-    return features.join(lines.select(CUSTOMER_ID), CUSTOMER_ID, "left_semi")
+    """Feature rows whose customer appears among ``lines``, each kept once.
+
+    The line side is reduced to distinct customer ids first (map-side partial
+    aggregation), so a customer with a huge share of the lines sends one row
+    per task into the semi-join instead of all of its lines.
+    """
+    customers = lines.select(CUSTOMER_ID).filter(F.col(CUSTOMER_ID).isNotNull()).distinct()
+    return features.join(customers, CUSTOMER_ID, "left_semi")
 
 
 def one_hot_items(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
