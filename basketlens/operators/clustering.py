@@ -27,7 +27,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -72,7 +73,7 @@ def _nearest_distance(x: Column, centres: list[list[float]]) -> Column:
 def check_no_nulls(features: DataFrame, column: str = _FEATURES) -> None:
     """Raise when any row has a null feature; k-means cannot place it."""
     bad = features.filter(F.col(column).isNull() | F.exists(F.col(column), lambda v: v.isNull()))
-    if bad.limit(1).count() > 0:
+    if not bad.isEmpty():
         raise ValueError("k-means input has null features; fill or drop them first")
 
 
@@ -82,19 +83,54 @@ def _uniform(seed: int, round_no: int, key: str) -> Column:
     return (bits + F.lit(0.5)) / F.lit(float(2 ** 52))
 
 
+def _best_candidate(centres: list[list[float]], key: str, d: int):
+    """Per task, the row with the least k-means++ score, ties by the least key.
+
+    With no centres yet the score is the draw ``u`` itself; otherwise it is
+    ``-ln(u) / D^2`` over the rows at positive distance ``D`` from the centres.
+    """
+    c = np.asarray(centres, dtype="float64") if centres else None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
+        for b in batches:
+            x = _matrix(b, d)
+            if len(x) == 0:
+                continue
+            u = b.column("_u").to_numpy(zero_copy_only=False)
+            if c is None:
+                score, keep = u, np.ones(len(x), bool)
+            else:
+                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                keep = d2 > 0
+                score = np.full(len(x), np.inf)
+                score[keep] = -np.log(u[keep]) / d2[keep]
+            if not keep.any():
+                continue
+            low = score[keep].min()
+            tied = np.flatnonzero(keep & (score == low))
+            keys = b.column(key).to_pylist()
+            i = min(tied, key=lambda j: keys[j])
+            cand = (float(low), keys[i], x[i].tolist())
+            if best is None or (cand[0], cand[1]) < (best[0], best[1]):
+                best = cand
+        if best is not None:
+            yield pa.RecordBatch.from_pylist([{"s": best[0], "k": best[1], "x": best[2]}])
+    return run
+
+
 def kmeans_pp_starts(points: DataFrame, k: int, seed: int, key: str) -> list[list[float]]:
-    """Seeded k-means++ starts; one global aggregate per centre."""
-    first = points.agg(F.min_by(F.col(_FEATURES), F.struct(_uniform(seed, 0, key), F.col(key)))).first()[0]
-    centres = [list(first)]
-    for r in range(1, k):
-        d2 = _nearest_distance(F.col(_FEATURES), centres)
-        score = -F.log(_uniform(seed, r, key)) / d2
-        row = (points.select(_FEATURES, key, d2.alias("_d2"), score.alias("_s"))
-               .filter(F.col("_d2") > 0)
-               .agg(F.min_by(F.col(_FEATURES), F.struct(F.col("_s"), F.col(key)))).first())
-        if row[0] is None:  # fewer distinct points than k
+    """Seeded k-means++ starts; one pass per centre, one candidate per task."""
+    d = int(points.select(F.size(_FEATURES)).first()[0])
+    key_type = points.schema[key].dataType.simpleString()
+    schema = f"s DOUBLE, k {key_type}, x ARRAY<DOUBLE>"
+    centres: list[list[float]] = []
+    for r in range(k):
+        src = points.select(key, _FEATURES, _uniform(seed, r, key).alias("_u"))
+        rows = src.mapInArrow(_best_candidate(centres, key, d), schema).collect()
+        if not rows:  # fewer distinct points than k
             break
-        centres.append(list(row[0]))
+        centres.append(list(min(rows, key=lambda row: (row["s"], row["k"]))["x"]))
     return centres
 
 
@@ -112,11 +148,15 @@ def nearest_np(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return d2.argmin(axis=1)
 
 
-def _stack(batch: pd.DataFrame, d: int) -> np.ndarray:
-    col = batch[_FEATURES]
+def _matrix(batch: pa.RecordBatch, d: int) -> np.ndarray:
+    """The feature arrays of an Arrow batch as an ``n x d`` matrix, without a row loop."""
+    col = batch.column(_FEATURES)
     if len(col) == 0:
         return np.zeros((0, d))
-    return np.stack([np.asarray(v, dtype="float64") for v in col])
+    lengths = pc.list_value_length(col)
+    if pc.min(lengths).as_py() != d or pc.max(lengths).as_py() != d:
+        raise ValueError(f"every feature array must have {d} values")
+    return col.flatten().to_numpy(zero_copy_only=False).astype("float64", copy=False).reshape(len(col), d)
 
 
 _SUMS_SCHEMA = "c INT, sums ARRAY<DOUBLE>, n BIGINT, changed BIGINT"
@@ -126,13 +166,13 @@ def _step(centres: list[list[float]], prev: list[list[float]] | None):
     cur_c = np.asarray(centres, dtype="float64")
     prev_c = np.asarray(prev, dtype="float64") if prev is not None else None
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         k, d = cur_c.shape
         sums = np.zeros((k, d))
         counts = np.zeros(k, dtype="int64")
         changed = np.zeros(k, dtype="int64")
         for b in batches:
-            x = _stack(b, d)
+            x = _matrix(b, d)
             if len(x) == 0:
                 continue
             lab = nearest_np(x, cur_c)
@@ -140,8 +180,9 @@ def _step(centres: list[list[float]], prev: list[list[float]] | None):
             np.add.at(sums, lab, x)
             counts += np.bincount(lab, minlength=k)
             changed += np.bincount(lab[moved], minlength=k)
-        yield pd.DataFrame({"c": np.arange(k, dtype="int32"), "sums": [r for r in sums],
-                            "n": counts, "changed": changed})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(k, dtype="int32")), pa.array(list(sums), type=pa.list_(pa.float64())),
+             pa.array(counts), pa.array(changed)], names=["c", "sums", "n", "changed"])
     return run
 
 
@@ -150,7 +191,7 @@ def lloyd(points: DataFrame, centres: list[list[float]], max_iter: int = 300
     """Lloyd iterations until no row changes cluster (or ``max_iter``).
 
     Each iteration is one pass: every task assigns its rows to the nearest
-    current centroid (NumPy over Arrow batches) and emits per-cluster sums,
+    current centroid (NumPy over Arrow record batches) and emits per-cluster sums,
     sizes and how many rows moved since the previous centroids -- ``k`` rows
     per task, like a map-side combine.  The driver adds them up; an empty
     cluster keeps its centre.
@@ -158,7 +199,7 @@ def lloyd(points: DataFrame, centres: list[list[float]], max_iter: int = 300
     feats = points.select(_FEATURES)
     prev: list[list[float]] | None = None
     for it in range(1, max_iter + 1):
-        parts = feats.mapInPandas(_step(centres, prev), _SUMS_SCHEMA).collect()
+        parts = feats.mapInArrow(_step(centres, prev), _SUMS_SCHEMA).collect()
         k, d = len(centres), len(centres[0])
         sums = np.zeros((k, d))
         counts = np.zeros(k, dtype="int64")
@@ -177,11 +218,12 @@ def lloyd(points: DataFrame, centres: list[list[float]], max_iter: int = 300
 def _labels(centres: list[list[float]], key: str, out: str):
     c = np.asarray(centres, dtype="float64")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = _stack(b, c.shape[1])
+            x = _matrix(b, c.shape[1])
             lab = nearest_np(x, c) if len(x) else np.zeros(0, dtype="int64")
-            yield pd.DataFrame({key: b[key].values, out: lab.astype("int32")})
+            yield pa.RecordBatch.from_arrays([b.column(key), pa.array(lab.astype("int32"))],
+                                             names=[key, out])
     return run
 
 
@@ -190,7 +232,22 @@ def nearest_labels(points: DataFrame, centres: list[list[float]], key: str,
     """``(key, out)``: each row's nearest centre, computed as in the iterations."""
     key_type = points.schema[key].dataType.simpleString()
     src = points.select(key, F.col(column).cast("array<double>").alias(_FEATURES))
-    return src.mapInPandas(_labels(centres, key, out), f"{key} {key_type}, {out} INT")
+    return src.mapInArrow(_labels(centres, key, out), f"{key} {key_type}, {out} INT")
+
+
+def spread(points: DataFrame, key: str) -> DataFrame:
+    """``points`` over at least as many partitions as the cluster has cores.
+
+    Every k-means pass is CPU-bound over the same rows, so a small checkpointed
+    table held in one or two files would keep most cores idle for every
+    iteration.  Such a table is hash-partitioned by ``key`` and checkpointed
+    once more; a table that already has enough partitions is returned as it
+    is, with no shuffle.
+    """
+    target = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() >= target:
+        return points
+    return points.repartition(target, key).checkpoint(eager=True)
 
 
 def kmeans(features: DataFrame, column: str, key: str, k: int = 3, seed: int = 123,

@@ -69,7 +69,7 @@ def segment(stages: Stages, feature_set: str, k: int = K, seed: int = SEED,
             init: str = "k-means++", max_iter: int = MAX_ITER) -> Segmentation:
     """Cluster the customers of ``stages`` on one feature set."""
     table, out_cols, names = _feature_table(stages, feature_set)
-    points = table.checkpoint(eager=True)
+    points = km.spread(table.checkpoint(eager=True), CUSTOMER_ID)
     result = km.kmeans(points, FEATURES, CUSTOMER_ID, k=k, seed=seed, init=init, max_iter=max_iter)
     labelled = km.assign(points, FEATURES, result, CUSTOMER_ID).select(*out_cols, "cluster")
     return Segmentation(labelled, result, names)
