@@ -8,7 +8,9 @@ transformations, so cleaning never shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import (
@@ -55,14 +57,23 @@ def drop_redelivered(lines: DataFrame, arrival: str = LOADED_AT) -> DataFrame:
 
     Rows are grouped by every column except ``arrival``; null matches null and
     NaN matches NaN, as in Spark's grouping.  Within a group all rows with the
-    earliest arrival stay, so genuine repeats delivered together remain.  One
-    shuffle, keyed by the whole line, so no single customer or item can skew it.
+    earliest arrival stay, so genuine repeats delivered together remain.
+
+    The earliest arrival of each line comes from a grouped ``min``, which
+    combines copies map-side, so even a line repeated millions of times sends
+    one row per task into the shuffle.  The rows are then kept with a
+    left-semi join on the whole line and that arrival; the join's input is
+    hash-partitioned, and adaptive execution splits the partition of a hot
+    line, which a window partition over the same keys could not do.
     """
     keys = [c for c in lines.columns if c != arrival]
-    first = F.min(arrival).over(Window.partitionBy(*keys))
-    return (lines.withColumn("_first_arrival", first)
-            .filter(F.col(arrival) == F.col("_first_arrival"))
-            .drop("_first_arrival"))
+    firsts = (lines.groupBy(*keys).agg(F.min(arrival).alias("_first_arrival"))
+              .filter(F.col("_first_arrival").isNotNull()).alias("_f"))
+    rows = lines.alias("_l")
+    match = reduce(lambda a, b: a & b,
+                   [F.col(f"_l.`{k}`").eqNullSafe(F.col(f"_f.`{k}`")) for k in keys],
+                   F.col(f"_l.`{arrival}`") == F.col("_f._first_arrival"))
+    return rows.join(firsts, match, "left_semi").select(*[F.col(f"_l.`{c}`") for c in lines.columns])
 
 
 __all__ = [
