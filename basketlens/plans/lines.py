@@ -16,7 +16,7 @@ from basketlens.operators import profiling
 from basketlens.operators.cleaning import drop_redelivered
 from basketlens.plans.common import cleaned_lines, raw_lines, write_parquet
 from basketlens.session import job_dir
-from basketlens.sources.csv_io import LINE_TYPES, read_transactions, write_transactions
+from basketlens.sources.csv_io import read_cleaned_lines, write_transactions
 
 # Cleaned lines in SQL: known customers, truncated integer key, exact sales.
 CLEANED_LINES_SQL = """
@@ -129,6 +129,4 @@ def write_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned lines as a CSV folder with a header; read them back."""
     path = f"{job_dir(spark, 'write_cleaned_lines', data_dir)}/cleaned_lines"
     write_transactions(cleaned_lines(spark, data_dir), path)
-    types = dict(LINE_TYPES, customer_id="long")
-    back = read_transactions(spark, path, missing_tokens=None, types=types)
-    return back.select(*CLEANED_COLUMNS)
+    return read_cleaned_lines(spark, path)

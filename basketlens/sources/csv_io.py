@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import CUSTOMER_ID
+from basketlens.functions.columns import CLEANED_COLUMNS, CUSTOMER_ID
 
 # Text that means "missing" in exported CSV files: the default missing-value
 # markers of the pandas CSV reader, matched case-sensitively.
@@ -108,6 +108,16 @@ def read_transactions(spark: SparkSession, path: str,
     return raw.select(*cols)
 
 
+def read_cleaned_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned invoice lines written by :func:`write_transactions`.
+
+    The customer id is read as BIGINT and every field is taken as written (no
+    missing-value markers), so a written folder reads back to the same rows.
+    """
+    types = dict(LINE_TYPES, customer_id="long")
+    return read_transactions(spark, path, missing_tokens=None, types=types).select(*CLEANED_COLUMNS)
+
+
 def read_features(spark: SparkSession, path: str, key: str | None = None,
                   missing_tokens: Sequence[str] | None = None) -> DataFrame:
     """A per-customer table whose first column is the key.
