@@ -8,8 +8,6 @@ transformations, so cleaning never shuffles.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,28 +50,44 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return cleaned.select(*ordered, *extra)
 
 
-def drop_redelivered(lines: DataFrame, arrival: str = LOADED_AT) -> DataFrame:
+# Copies of one line up to this many are re-expanded by the task that holds
+# them; larger counts are cut into chunks of this size spread over tasks.
+COPY_CHUNK = 10_000
+
+
+def drop_redelivered(lines: DataFrame, arrival: str = LOADED_AT,
+                     chunk: int = COPY_CHUNK) -> DataFrame:
     """Remove rows delivered again later, keeping each line's first delivery.
 
     Rows are grouped by every column except ``arrival``; null matches null and
     NaN matches NaN, as in Spark's grouping.  Within a group all rows with the
     earliest arrival stay, so genuine repeats delivered together remain.
 
-    The earliest arrival of each line comes from a grouped ``min``, which
-    combines copies map-side, so even a line repeated millions of times sends
-    one row per task into the shuffle.  The rows are then kept with a
-    left-semi join on the whole line and that arrival; the join's input is
-    hash-partitioned, and adaptive execution splits the partition of a hot
-    line, which a window partition over the same keys could not do.
+    Copies are counted, never moved: rows are first counted per line and
+    arrival (combined map-side, so a line repeated millions of times sends
+    one row per task), then each line keeps its earliest arrival with that
+    arrival's count, and the count is expanded back into rows.  A count above
+    ``chunk`` is cut into chunks that are hash-spread over tasks before being
+    expanded, so no task writes more than ``chunk`` copies of one line.
     """
     keys = [c for c in lines.columns if c != arrival]
-    firsts = (lines.groupBy(*keys).agg(F.min(arrival).alias("_first_arrival"))
-              .filter(F.col("_first_arrival").isNotNull()).alias("_f"))
-    rows = lines.alias("_l")
-    match = reduce(lambda a, b: a & b,
-                   [F.col(f"_l.`{k}`").eqNullSafe(F.col(f"_f.`{k}`")) for k in keys],
-                   F.col(f"_l.`{arrival}`") == F.col("_f._first_arrival"))
-    return rows.join(firsts, match, "left_semi").select(*[F.col(f"_l.`{c}`") for c in lines.columns])
+    per_arrival = (lines.filter(F.col(arrival).isNotNull())
+                   .groupBy(*keys, arrival).agg(F.count(F.lit(1)).alias("_n")))
+    # (line, arrival) is unique here, so the count at the earliest arrival is
+    # well defined; both aggregates keep fixed-width buffers (hash aggregation).
+    first = (per_arrival.groupBy(*keys)
+             .agg(F.min(arrival).alias(arrival), F.min_by("_n", F.col(arrival)).alias("_n")))
+    out = [F.col(c) for c in lines.columns]
+    small = (first.filter(F.col("_n") <= chunk)
+             .select(*out, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy")))
+    chunks = (first.filter(F.col("_n") > chunk)
+              .select(*out, "_n", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                       F.floor((F.col("_n") - 1) / F.lit(chunk))))
+                      .alias("_chunk")))
+    spread = chunks.repartition(*[F.col(c) for c in lines.columns], "_chunk")
+    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk).cast("int")
+    large = spread.select(*out, F.explode(F.array_repeat(F.lit(0), size)).alias("_copy"))
+    return small.select(*out).unionByName(large.select(*out))
 
 
 __all__ = [

@@ -33,7 +33,7 @@ def _result(df):
     return Counter((_line_key(tuple(r)), r[-1]) for r in df.collect())
 
 
-def test_hot_line_and_odd_values(spark):
+def _hot_and_odd_lines():
     hot = ("536365", "85123A", "WHITE HANGING HEART", 6, T, 2.55, 17850.0, "United Kingdom")
     data = [hot + (EARLY,)] * 3000 + [hot + (LATE,)] * 500
     # Nulls, NaN, blanks and case variants made up for the test; each is its own line.
@@ -48,12 +48,27 @@ def test_hot_line_and_odd_values(spark):
         data += [line + (LATE,), line + (EARLY,), line + (EARLY,), line + (LATE,)]
     data += [(f"5400{i}", "21730", "lantern", i, T, 4.25, 13047.0 + i % 7, "Norway", EARLY if i % 3 else LATE)
              for i in range(200)]
+    return data
+
+
+def test_hot_line_and_odd_values(spark):
+    data = _hot_and_odd_lines()
     df = spark.createDataFrame(data, SCHEMA).repartition(6)
     out = drop_redelivered(df)
     assert out.columns == df.columns
     assert _result(out) == _brute_force(data)
 
 
+def test_large_copy_counts_are_split_into_chunks(spark):
+    # A chunk size of 7 sends the hot line (3000 first copies, not a multiple
+    # of 7) through the chunked path; the other lines stay on the direct path.
+    data = _hot_and_odd_lines()
+    df = spark.createDataFrame(data, SCHEMA).repartition(6)
+    out = drop_redelivered(df, chunk=7)
+    assert out.columns == df.columns
+    assert _result(out) == _brute_force(data)
+
+
 def test_every_line_keeps_a_row(spark):
     data = [("1", "A", "x", 1, T, 1.0, 1.0, "UK", LATE), ("1", "A", "x", 1, T, 1.0, 1.0, "UK", LATE)]
     out = drop_redelivered(spark.createDataFrame(data, SCHEMA))
