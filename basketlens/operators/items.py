@@ -51,26 +51,23 @@ def item_count_arrays(lines: DataFrame, codes: list[str]) -> DataFrame:
     """Per-customer counts of the given codes, as ``item_counts ARRAY<BIGINT>``.
 
     Every customer of ``lines`` gets a row, all zeros when it bought none of
-    the codes.  Lines are first reduced to ``(customer, code)`` counts; each
-    customer then collects at most ``len(codes)`` entries, so no group grows
-    with its number of lines.
+    the codes.  Lines are first reduced to ``(customer, code)`` counts, then
+    pivoted on the code's rank ``1..k`` (a single aggregate with a ``k``-slot
+    buffer per customer), so no group grows with its number of lines.  Codes
+    outside the list pivot to no column but keep their customer's row.
     """
     counts = item_line_counts(lines, keep_null_codes=True)
-    if codes:
-        rank_of = F.create_map(*[x for i, c in enumerate(codes) for x in (F.lit(c), F.lit(i + 1))])
-        rank = F.when(F.col(STOCK_CODE).isNotNull(), F.try_element_at(rank_of, F.col(STOCK_CODE)))
-    else:
-        rank = F.lit(None).cast("int")
-    entry = F.when(rank.isNotNull(), F.struct(rank.alias("r"), F.col("n_lines").alias("n")))
-    per_customer = counts.groupBy(CUSTOMER_ID).agg(F.collect_list(entry).alias("_entries"))
     k = len(codes)
     if k == 0:
-        arr = F.array().cast("array<bigint>")
-    else:
-        m = F.map_from_entries("_entries")
-        arr = F.transform(F.sequence(F.lit(1), F.lit(k)),
-                          lambda r: F.coalesce(F.try_element_at(m, r), F.lit(0).cast("long")))
-    return per_customer.select(CUSTOMER_ID, arr.cast("array<bigint>").alias("item_counts"))
+        return (counts.select(CUSTOMER_ID).distinct()
+                .select(CUSTOMER_ID, F.array().cast("array<bigint>").alias("item_counts")))
+    rank_of = F.create_map(*[x for i, c in enumerate(codes) for x in (F.lit(c), F.lit(i + 1))])
+    rank = F.when(F.col(STOCK_CODE).isNotNull(), F.try_element_at(rank_of, F.col(STOCK_CODE)))
+    ranks = list(range(1, k + 1))
+    wide = (counts.select(CUSTOMER_ID, rank.alias("_rank"), "n_lines")
+            .groupBy(CUSTOMER_ID).pivot("_rank", ranks).agg(F.sum("n_lines")))
+    arr = F.array(*[F.coalesce(F.col(f"`{r}`"), F.lit(0).cast("long")) for r in ranks])
+    return wide.select(CUSTOMER_ID, arr.cast("array<bigint>").alias("item_counts"))
 
 
 def top_item_matrix(lines: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
