@@ -135,9 +135,13 @@ def kmeans_pp_starts(points: DataFrame, k: int, seed: int, key: str) -> list[lis
 
 
 def kmeans_parallel_starts(points: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """Starts from Spark ML's k-means|| initialization (one ML fit)."""
+    """Starts from Spark ML's k-means|| initialization.
+
+    With ``maxIter=0`` the ML fit runs only the initialization, so its
+    centres are the k-means|| starts; the Lloyd iterations are run here.
+    """
     vec = points.select(array_to_vector(F.col(_FEATURES)).alias("_v"))
-    model = KMeans(k=k, seed=seed, initMode="k-means||", maxIter=300, tol=0.0,
+    model = KMeans(k=k, seed=seed, initMode="k-means||", maxIter=0, tol=0.0,
                    featuresCol="_v").fit(vec)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
