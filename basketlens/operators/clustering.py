@@ -7,7 +7,9 @@ Starts come from one of two seedings:
   seed, the round and its key.  The first centre is the row with the least
   ``u``; each later centre is the row with the least ``-ln(u) / D^2`` among
   rows at positive distance ``D`` from the chosen centres, which samples rows
-  with probability proportional to ``D^2``.  One global ``min_by`` per centre.
+  with probability proportional to ``D^2``.  One pass per centre: each task
+  returns its best candidate (ties by the least key) and the least of those
+  is taken, so at most one row per task reaches the driver.
 * ``k-means||`` (Bahmani et al., 2012), Spark ML's scalable parallel start.
 
 Lloyd iterations then alternate assignment and per-cluster means.  Each
