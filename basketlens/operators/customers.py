@@ -126,7 +126,16 @@ def base_table(lines: DataFrame) -> DataFrame:
     ``lines`` are cleaned lines (integer ``customer_id``).  Every customer of
     the input appears once; cart measures are null for a customer with no cart.
     """
-    carts = cart_sums(lines)
-    items = item_line_counts(lines, keep_null_codes=True)
-    joined = customer_cart_measures(carts).join(customer_item_measures(items), CUSTOMER_ID, "left")
+    return base_table_from(cart_sums(lines), item_line_counts(lines, keep_null_codes=True))
+
+
+def base_table_from(carts: DataFrame, item_counts: DataFrame) -> DataFrame:
+    """The base table from its two intermediates.
+
+    ``carts`` is :func:`cart_sums` of the lines and ``item_counts`` is
+    :func:`item_line_counts` with null codes kept, so a job that keeps the
+    item counts as a table for the item matrix reuses them here instead of
+    reading the lines again.
+    """
+    joined = customer_cart_measures(carts).join(customer_item_measures(item_counts), CUSTOMER_ID, "left")
     return joined.select(CUSTOMER_ID, *BASE_MEASURES)

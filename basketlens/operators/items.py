@@ -51,12 +51,25 @@ def item_count_arrays(lines: DataFrame, codes: list[str]) -> DataFrame:
     """Per-customer counts of the given codes, as ``item_counts ARRAY<BIGINT>``.
 
     Every customer of ``lines`` gets a row, all zeros when it bought none of
-    the codes.  Lines are first reduced to ``(customer, code)`` counts, then
-    pivoted on the code's rank ``1..k`` (a single aggregate with a ``k``-slot
-    buffer per customer), so no group grows with its number of lines.  Codes
-    outside the list pivot to no column but keep their customer's row.
+    the codes.  Lines are first reduced to ``(customer, code)`` counts, so no
+    group grows with its number of lines.
+    """
+    return item_arrays_from_counts(item_line_counts(lines, keep_null_codes=True), codes)
+
+
+def popularity_from_counts(counts: DataFrame) -> DataFrame:
+    """Lines per non-null code, from ``(customer, code, n_lines)`` counts."""
+    return (counts.filter(F.col(STOCK_CODE).isNotNull())
+            .groupBy(STOCK_CODE).agg(F.sum("n_lines").alias("n_lines")))
+
+
+def item_arrays_from_counts(counts: DataFrame, codes: list[str]) -> DataFrame:
+    """Item count arrays from ``(customer, code, n_lines)`` counts.
+
+    The counts are pivoted on the code's rank ``1..k`` (a single aggregate
+    with a ``k``-slot buffer per customer).  Codes outside the list, and the
+    null code, pivot to no column but keep their customer's row.
     """
-    counts = item_line_counts(lines, keep_null_codes=True)
     k = len(codes)
     if k == 0:
         return (counts.select(CUSTOMER_ID).distinct()

@@ -1,7 +1,7 @@
 """The stage tables of the segmentation job, built once and reused.
 
-The job's stages are cleaned lines, the base table, the top-item matrix and
-the component scores.  Each is written as a Parquet table below the job's
+The job's stages are cleaned lines, the per-customer item line counts, the
+base table, the top-item matrix and the component scores.  Each is written as a Parquet table below the job's
 folder and read back, so later stages start from files on shared storage
 instead of recomputing a long lineage, and a lost executor costs at most the
 stage in progress.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import BASE_MEASURES, CUSTOMER_ID
 from basketlens.operators import components as pca_ops
 from basketlens.operators import items as item_ops
-from basketlens.operators.customers import base_table
+from basketlens.operators.customers import base_table_from, cart_sums, item_line_counts
 from basketlens.operators.scaling import fit_scaling, scaled_expressions
 from basketlens.plans.common import cleaned_lines, write_parquet
 from basketlens.session import job_dir
@@ -73,15 +73,25 @@ class Stages:
             return self.table("cleaned_lines", lambda: cleaned_lines(self.spark, self.data_dir))
         return cleaned_lines(self.spark, self.data_dir)
 
+    def item_line_counts(self) -> DataFrame:
+        """``(customer, code, n_lines)``, null codes kept: shared by base and items.
+
+        Both the base table and the item matrix derive from these counts, so
+        the lines are read once for them instead of three times.
+        """
+        return self.table("item_line_counts",
+                          lambda: item_line_counts(self.cleaned(), keep_null_codes=True))
+
     def base(self) -> DataFrame:
-        return self.table("base", lambda: base_table(self.cleaned()))
+        return self.table("base", lambda: base_table_from(cart_sums(self.cleaned()),
+                                                          self.item_line_counts()))
 
     def items(self) -> DataFrame:
         def build() -> DataFrame:
-            lines = self.cleaned()
+            counts = self.item_line_counts()
             codes = item_ops.collect_top_codes(
-                item_ops.top_items(item_ops.item_popularity(lines), self.n_items))
-            return item_ops.item_count_arrays(lines, codes)
+                item_ops.top_items(item_ops.popularity_from_counts(counts), self.n_items))
+            return item_ops.item_arrays_from_counts(counts, codes)
         return self.table("items", build)
 
     def n_item_columns(self) -> int:

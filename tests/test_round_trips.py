@@ -47,7 +47,7 @@ def test_feature_table_round_trip(spark, scratch):
 def test_stage_tables_resume(spark, tiny):
     first = Stages(spark, tiny, "resume-test", resume=True)
     base = rows(first.base())
-    assert first.built == ["cleaned_lines", "base"]
+    assert first.built == ["cleaned_lines", "item_line_counts", "base"]
     assert is_complete(spark, first.path("base"))
     again = Stages(spark, tiny, "resume-test", resume=True)
     assert rows(again.base()) == base
