@@ -2,15 +2,21 @@
 
 On a cluster, ``spark.checkpoint.dir`` names shared storage that every
 executor can reach.  Jobs write their stage tables and checkpoints below it so
-that a lost executor never takes data with it.  When the setting is absent
-(a laptop session), a folder below the SQL warehouse directory is used and
-registered as the checkpoint directory.
+that a lost executor never takes data with it.  When the setting is absent in
+a session on one machine, a folder below the SQL warehouse directory is used and
+registered as the checkpoint directory; on a cluster that is an error.
+
+Each run writes to a folder of its own (``new_dir``), so a result stays readable
+after later runs.  The library never removes these folders; delete those of old
+runs by their date when nothing reads them any more.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +43,9 @@ def work_dir(spark: SparkSession) -> str:
         if ckpt:
             root = posixpath.join(_strip(ckpt), _SUBDIR)
         else:
+            master = spark.sparkContext.master
+            if not master.startswith("local") or master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             root = posixpath.join(_strip(warehouse), _SUBDIR)
     ensure_checkpoint_dir(spark, posixpath.join(root, "_checkpoints"))
@@ -67,3 +76,9 @@ def job_dir(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
     """
     root = posixpath.join(work_dir(spark), name)
     return posixpath.join(root, dataset_tag(data_dir)) if data_dir else root
+
+
+def new_dir(spark: SparkSession, name: str) -> str:
+    """A folder for one run of the job ``name``, dated and never used before."""
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return posixpath.join(work_dir(spark), name, f"{started}-{uuid.uuid4().hex[:12]}")
