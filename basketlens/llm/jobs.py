@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import exact_copies, mixing, near_copies, packing, quality, tokens
+from basketlens.llm import (boilerplate, exact_copies, licenses, mixing, near_copies, packing, quality, tokens,
+                            vector_search)
+from basketlens.llm.texts import stored
 from basketlens.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -32,7 +34,7 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its fingerprint and the smallest id among its near copies."""
     found = near_copies.near_copies(read_table(spark, data_dir, "documents"))
-    first = found.groupBy("root").agg(F.min("id").alias("component_id"))
+    first = stored(found.groupBy("root").agg(F.min("id").alias("component_id")))
     return found.join(first, "root").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -61,4 +63,20 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, and when it first reads it."""
     found = mixing.mix(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken",
-                        F.try_element_at("passes", F.lit(1))["position"].alias("position")).orderBy("position")
+                        F.try_element_at("passes", F.lit(1))["position"].alias("position")).orderBy("position", "doc_id")
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that many sources share."""
+    return boilerplate.drop_shared_lines(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document."""
+    return licenses.license_matches(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
