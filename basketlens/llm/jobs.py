@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import (boilerplate, exact_copies, licenses, mixing, near_copies, packing, quality, tokens,
-                            vector_search)
+from basketlens.llm import (boilerplate, exact_copies, licenses, mixing, near_copies, packing, passages, quality,
+                            tokens, vector_search)
 from basketlens.llm.texts import stored
 from basketlens.sources.tables import read_table
 
@@ -80,3 +80,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in each document."""
     return licenses.license_matches(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and the SHA-256 of the rest."""
+    found = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                        F.sha2("text", 256).alias("kept_sha256"))
