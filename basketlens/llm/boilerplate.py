@@ -21,7 +21,7 @@ _ERROR = 3 * 1.04 / 2 ** (_LOG_SLOTS / 2)
 
 def _line_hash(line: Column) -> Column:
     """Hash of a line without the white space around it; null for blank lines."""
-    bare = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    bare = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
