@@ -129,14 +129,14 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``docs`` as the mix reads them: in order of training, repeated or cut as ``mix`` says.
 
     All columns are carried; only the text of a document at the end of its
-    source's target is shortened.  Documents that the mix doesn't reach are left out.
+    source's target is shortened.  Documents that the mix doesn't reach are left out;
+    rows repeated with the same id and text are each read as the earliest of them.
     """
     plan = mix(docs, id_col, text_col, source_col, **options).where("taken > 0")
-    # Rows repeated with the same id, text and source have one plan each, so that they must not meet each other's.
-    plan = plan.groupBy("id", "digest").agg(F.flatten(F.collect_list("passes")).alias("passes"), F.count("*").alias("rows"))
+    plan = plan.groupBy("id", "digest").agg(F.min("passes").alias("passes"))
     text = text_of(docs[text_col])
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("doc"),
-                       F.xxhash64(text).alias("hash"), F.lit(1).alias("one"))
+                       F.xxhash64(text).alias("hash"))
     met = rows.join(plan, F.col("doc").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("digest")))
     read = met.select("row", F.explode("passes").alias("pass"), word_count(F.col(f"row.{text_col}")).alias("size"))
     whole = F.col("pass.words") >= F.col("size")
