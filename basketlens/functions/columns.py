@@ -36,9 +36,7 @@ BASE_MEASURES = (
 COUNT_MEASURES = BASE_MEASURES[:3]
 
 # Unit prices carry at most three decimals, so this scale represents them exactly.
-PRICE_DECIMAL = "decimal(18,3)"
-# Guard for the decimal cast: NaN and infinities are not prices.
-_PRICE_LIMIT = 1e15
+PRICE_DECIMAL = "decimal(25,3)"
 
 
 def known_customer(col: str = CUSTOMER_ID) -> Column:
@@ -53,9 +51,14 @@ def customer_key(col: str = CUSTOMER_ID) -> Column:
 
 
 def exact_price(col: str = UNIT_PRICE) -> Column:
-    """The unit price as an exact decimal; null for null, NaN or infinite."""
+    """The unit price as an exact decimal; null for null, NaN or infinite.
+
+    A price too large for the decimal type stops the job instead of leaving totals.
+    """
     p = F.col(col)
-    return F.when(F.abs(p) < F.lit(_PRICE_LIMIT), p.cast(PRICE_DECIMAL))
+    too_large = F.raise_error(F.concat(F.lit("unit price out of range: "), p.cast("string"))).cast(PRICE_DECIMAL)
+    return (F.when(p.isNull() | F.isnan(p) | (F.abs(p) == float("inf")), None)
+            .when(F.abs(p) >= 1e22, too_large).otherwise(p.cast(PRICE_DECIMAL)))
 
 
 def exact_sales(quantity: str = QUANTITY, price: str = UNIT_PRICE) -> Column:

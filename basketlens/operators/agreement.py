@@ -63,5 +63,7 @@ def ari_from_cells(cells: DataFrame, group: Sequence[str] = (),
 
 def adjusted_rand_index(a: DataFrame, b: DataFrame, key: str, label_a: str = "label_a",
                         label_b: str = "label_b") -> DataFrame:
-    """One row ``(n, ari)`` comparing two labellings of the same keys."""
-    return ari_from_cells(contingency(a, b, key, label_a, label_b))
+    """One row ``(n, ari)`` comparing two labellings of the same keys; 0 and 1 if they share none."""
+    return (ari_from_cells(contingency(a, b, key, label_a, label_b))
+            .agg(F.coalesce(F.max("n"), F.lit(0).cast("long")).alias("n"),
+                 F.coalesce(F.max("ari"), F.lit(1.0)).alias("ari")))

@@ -50,44 +50,35 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return cleaned.select(*ordered, *extra)
 
 
-# Copies of one line up to this many are re-expanded by the task that holds
-# them; larger counts are cut into chunks of this size spread over tasks.
-COPY_CHUNK = 10_000
+# Copies of one line are written out in runs of this many, which bounds the memory they take.
+COPY_RUN = 10_000
 
 
-def drop_redelivered(lines: DataFrame, arrival: str = LOADED_AT,
-                     chunk: int = COPY_CHUNK) -> DataFrame:
+def drop_redelivered(lines: DataFrame, arrival: str = LOADED_AT, chunk: int = COPY_RUN) -> DataFrame:
     """Remove rows delivered again later, keeping each line's first delivery.
 
     Rows are grouped by every column except ``arrival``; null matches null and
     NaN matches NaN, as in Spark's grouping.  Within a group all rows with the
-    earliest arrival stay, so genuine repeats delivered together remain.
+    earliest arrival stay, so genuine repeats delivered together remain.  Rows
+    without an arrival time count as later than all others.
 
     Copies are counted, never moved: rows are first counted per line and
     arrival (combined map-side, so a line repeated millions of times sends
     one row per task), then each line keeps its earliest arrival with that
-    arrival's count, and the count is expanded back into rows.  A count above
-    ``chunk`` is cut into chunks that are hash-spread over tasks before being
-    expanded, so no task writes more than ``chunk`` copies of one line.
+    arrival's count, and the count is written out as rows again.
     """
     keys = [c for c in lines.columns if c != arrival]
-    per_arrival = (lines.filter(F.col(arrival).isNotNull())
-                   .groupBy(*keys, arrival).agg(F.count(F.lit(1)).alias("_n")))
+    per_arrival = lines.groupBy(*keys, arrival).agg(F.count(F.lit(1)).alias("_n"))
     # (line, arrival) is unique here, so the count at the earliest arrival is
-    # well defined; both aggregates keep fixed-width buffers (hash aggregation).
+    # well defined; all aggregates keep fixed-width buffers (hash aggregation).
     first = (per_arrival.groupBy(*keys)
-             .agg(F.min(arrival).alias(arrival), F.min_by("_n", F.col(arrival)).alias("_n")))
-    out = [F.col(c) for c in lines.columns]
-    small = (first.filter(F.col("_n") <= chunk)
-             .select(*out, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy")))
-    chunks = (first.filter(F.col("_n") > chunk)
-              .select(*out, "_n", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                       F.floor((F.col("_n") - 1) / F.lit(chunk))))
-                      .alias("_chunk")))
-    spread = chunks.repartition(*[F.col(c) for c in lines.columns], "_chunk")
-    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk).cast("int")
-    large = spread.select(*out, F.explode(F.array_repeat(F.lit(0), size)).alias("_copy"))
-    return small.select(*out).unionByName(large.select(*out))
+             .agg(F.min(arrival).alias(arrival),
+                  F.coalesce(F.min_by("_n", F.col(arrival)), F.max("_n")).alias("_n")))
+    runs = first.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(chunk).cast("long")))
+                        .alias("_from"))
+    size = F.least(F.lit(chunk), F.col("_n") - F.col("_from")).cast("int")
+    return (runs.select(*[F.col(c) for c in lines.columns], F.explode(F.array_repeat(F.lit(0), size)).alias("_copy"))
+            .drop("_copy"))
 
 
 __all__ = [

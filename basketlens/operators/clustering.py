@@ -37,6 +37,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _FEATURES = "_x"
 
@@ -242,18 +243,13 @@ def nearest_labels(points: DataFrame, centres: list[list[float]], key: str,
 
 
 def spread(points: DataFrame, key: str) -> DataFrame:
-    """``points`` over at least as many partitions as the cluster has cores.
+    """``points`` dealt out by ``key`` and checkpointed, for many passes over the same rows.
 
-    Every k-means pass is CPU-bound over the same rows, so a small checkpointed
-    table held in one or two files would keep most cores idle for every
-    iteration.  Such a table is hash-partitioned by ``key`` and checkpointed
-    once more; a table that already has enough partitions is returned as it
-    is, with no shuffle.
+    There are at least as many partitions as cores, as every pass is bound by CPU.
     """
-    target = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() >= target:
-        return points
-    return points.repartition(target, key).checkpoint(eager=True)
+    spark = points.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return points.repartition(parts, key).checkpoint(eager=True)
 
 
 def kmeans(features: DataFrame, column: str, key: str, k: int = 3, seed: int = 123,
@@ -272,6 +268,8 @@ def kmeans(features: DataFrame, column: str, key: str, k: int = 3, seed: int = 1
     else:
         raise ValueError("init must be 'k-means++' or 'k-means||'")
     centres, iterations, converged = lloyd(points, starts, max_iter)
+    if not converged:
+        raise RuntimeError(f"k-means did not converge within {max_iter} passes")
     # Number clusters by their smallest key.
     firsts = (nearest_labels(points, centres, key, out="_c")
               .groupBy("_c").agg(F.min(key).alias("_first")).collect())
@@ -280,11 +278,17 @@ def kmeans(features: DataFrame, column: str, key: str, k: int = 3, seed: int = 1
     return KMeansResult([centres[c] for c in order], iterations, converged)
 
 
-def assign(features: DataFrame, column: str, result: KMeansResult, key: str,
-           out: str = "cluster") -> DataFrame:
-    """Add the nearest-centroid label as ``out`` (INT), joined back on ``key``."""
-    labels = nearest_labels(features, result.centroids, key, column, out)
-    return features.join(labels, key, "inner")
+def assign(features: DataFrame, column: str, result: KMeansResult, out: str = "cluster") -> DataFrame:
+    """Add the nearest-centroid label as ``out`` (INT) to the rows as they pass, without a join."""
+    centres = np.asarray(result.centroids, dtype="float64")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x = b.column(column).flatten().to_numpy(zero_copy_only=False).reshape(len(b), -1)
+            lab = nearest_np(x, centres) if len(x) else np.zeros(0, dtype="int64")
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(lab.astype("int32"))], names=[*b.schema.names, out])
+
+    return features.mapInArrow(run, T.StructType([*features.schema.fields, T.StructField(out, T.IntegerType())]))
 
 
 def centroid_table(spark, result: KMeansResult, feature_names: list[str]) -> DataFrame:

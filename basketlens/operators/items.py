@@ -10,13 +10,8 @@ driver; it then travels inside the plan as a literal map, not as a join.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketlens.functions.columns import BASE_MEASURES, CUSTOMER_ID, STOCK_CODE
 from basketlens.operators.customers import item_line_counts
@@ -152,55 +147,30 @@ def item_vocabulary(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate
 
-_MG_SCHEMA = T.StructType([T.StructField(STOCK_CODE, T.StringType()),
-                           T.StructField("n", T.LongType())])
-
+# Far more counters than asked for keep each count within 0.1% of all lines.
+_TRACKED = 10_000
 
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
 
+def approx_top_items(lines: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
+    """Approximate top-``n`` codes from Spark's frequent-items sketch, in one scan.
 
-def _summaries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        for b in batches:
-            vc = b[STOCK_CODE].value_counts()
-            acc = acc.add(vc, fill_value=0).astype("int64")
-            if len(acc) > 8 * capacity:
-                acc = _prune(acc, capacity)
-        acc = _prune(acc, capacity)
-        yield pd.DataFrame({STOCK_CODE: acc.index.astype(object), "n": acc.values.astype("int64")})
-    return summarize
+    Each task keeps a bounded number of counters, whatever the number of
+    distinct codes, and the sketches are merged.
+    """
+    found = (lines.filter(F.col(STOCK_CODE).isNotNull())
+             .agg(F.expr(f"approx_top_k({STOCK_CODE}, {n}, {_TRACKED})").alias("top"))
+             .select(F.explode("top").alias("t"))
+             .select(F.col("t.item").alias(STOCK_CODE), F.col("t.count").alias("est_lines")))
+    return ranked(found, [F.desc("est_lines"), F.asc(STOCK_CODE)], n)
 
 
-def approx_top_items(lines: DataFrame, n: int = TOP_ITEMS, error: float = 0.001) -> DataFrame:
-    """Approximate top-``n`` codes with Misra-Gries mergeable summaries.
+def approx_unique_products(lines: DataFrame) -> DataFrame:
+    """Exact line counts and estimates of the distinct codes per customer.
 
-    Each task keeps at most ``capacity = ceil(1/error)`` counters for its
-    partition; the summaries are summed per code (a distributed aggregate of
-    at most ``partitions x capacity`` rows) and reduced once more.  Every
-    estimate undercounts by at most ``error x N`` lines, where ``N`` is the
-    number of lines with a code, whatever the number of distinct codes.
+    The sketches start small and grow with a customer's codes; few codes are
+    counted nearly exactly.
     """
-    capacity = int(math.ceil(1.0 / error))
-    coded = lines.select(STOCK_CODE).filter(F.col(STOCK_CODE).isNotNull())
-    merged = (coded.mapInPandas(_summaries(capacity), _MG_SCHEMA)
-              .groupBy(STOCK_CODE).agg(F.sum("n").alias("n")))
-    # The (capacity+1)-th largest merged count; subtracting it keeps the bound.
-    cut_rows = merged.orderBy(F.desc("n"), F.asc(STOCK_CODE)).limit(capacity + 1).collect()
-    cut = cut_rows[-1]["n"] if len(cut_rows) > capacity else 0
-    est = (merged.select(STOCK_CODE, (F.col("n") - F.lit(cut)).alias("est_lines"))
-           .filter(F.col("est_lines") > 0))
-    return ranked(est, [F.desc("est_lines"), F.asc(STOCK_CODE)], n)
-
-
-def approx_unique_products(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact line counts and HyperLogLog++ distinct-code estimates per customer."""
+    sketch = F.hll_sketch_agg(STOCK_CODE, F.lit(12))
     return (lines.groupBy(CUSTOMER_ID)
             .agg(F.count(STOCK_CODE).alias("total_products"),
-                 F.approx_count_distinct(STOCK_CODE, rsd).alias("approx_unique_products")))
+                 F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0).cast("long")).alias("approx_unique_products")))

@@ -83,8 +83,14 @@ def run_contingency(labels: DataFrame) -> DataFrame:
 
 
 def run_agreement(labels: DataFrame) -> DataFrame:
-    """Adjusted Rand index of every two runs."""
-    return ari_from_cells(run_contingency(labels), ["run_a", "run_b"])
+    """Adjusted Rand index of every two runs; 1 over 0 customers if they share none."""
+    runs = current_labels(labels).agg(F.collect_set(RUN_ID).alias("runs"))
+    pairs = (runs.select("runs", F.explode("runs").alias("run_a"))
+             .select("run_a", F.explode(F.filter("runs", lambda r: r > F.col("run_a"))).alias("run_b")))
+    found = ari_from_cells(run_contingency(labels), ["run_a", "run_b"])
+    return (pairs.join(found, ["run_a", "run_b"], "left")
+            .select("run_a", "run_b", F.coalesce("n", F.lit(0).cast("long")).alias("n"),
+                    F.coalesce("ari", F.lit(1.0)).alias("ari")))
 
 
 def segment_sizes(labels: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators.cleaning import clean_lines
-from basketlens.session import job_dir
+from basketlens.session import new_dir
 from basketlens.sources import tables
 
 
@@ -27,7 +27,6 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_stage(spark: SparkSession, df: DataFrame, job: str, name: str,
-                data_dir: str | None = None) -> DataFrame:
-    """Write one named output of ``job`` below the work folder; read it back."""
-    return write_parquet(df, f"{job_dir(spark, job, data_dir)}/{name}")
+def write_stage(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write one named output of this run of ``job``; read it back."""
+    return write_parquet(df, f"{new_dir(spark, job)}/{name}")

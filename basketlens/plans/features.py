@@ -145,7 +145,7 @@ def scaled_base_items(stages: Stages) -> DataFrame:
 def scaled_base_components(stages: Stages) -> DataFrame:
     """Standardized base measures and whitened component scores (128 features)."""
     df = stages.base_with_components()
-    n = stages.pca().n_features
+    n = stages.n_items
     stats = fit_scaling(df, BASE_MEASURES, {"scores": n})
     exprs = scaled_expressions(stats, WHITEN_FLOOR)
     return df.select(CUSTOMER_ID, *[exprs[m].alias(m) for m in BASE_MEASURES],
@@ -200,7 +200,7 @@ def feature_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and feature counts of the five per-customer feature tables."""
     st = Stages(spark, data_dir, "feature_table_shapes")
     n_items = st.n_item_columns()
-    n_scores = st.pca().n_features
+    n_scores = st.n_items
     tables = {
         "base": (st.base(), len(BASE_MEASURES)),
         "items": (st.items(), n_items),
@@ -224,7 +224,7 @@ def export_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     n_items = st.n_item_columns()
     names = item_ops.item_columns(n_items)
     write_features(st.items(), f"{folder}/threshold_item_data", array_columns={"item_counts": names})
-    n_scores = st.pca().n_features
+    n_scores = st.n_items
     pcs = [f"PC{i}" for i in range(1, n_scores + 1)]
     write_features(st.components(), f"{folder}/pca_item_data", array_columns={"scores": pcs})
     back = read_features(spark, f"{folder}/threshold_item_data", key=CUSTOMER_ID)

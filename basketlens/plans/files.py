@@ -18,7 +18,7 @@ from basketlens.operators.cleaning import clean_lines
 from basketlens.operators.customers import base_table
 from basketlens.plans.common import cleaned_lines, write_parquet
 from basketlens.plans.stages import Stages
-from basketlens.session import job_dir
+from basketlens.session import new_dir
 from basketlens.sources import export_files as ex
 from basketlens.sources import tables
 from basketlens.sources.csv_io import LINE_TYPES, read_transactions, write_transactions
@@ -30,7 +30,7 @@ class ExportLoad:
     def __init__(self, spark: SparkSession, data_dir: str, job: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = job_dir(spark, job, data_dir)
+        self.folder = new_dir(spark, job)
         self._parsed: DataFrame | None = None
 
     def files(self) -> DataFrame:

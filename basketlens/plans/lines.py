@@ -15,7 +15,7 @@ from basketlens.functions.columns import CLEANED_COLUMNS, RAW_COLUMNS
 from basketlens.operators import profiling
 from basketlens.operators.cleaning import drop_redelivered
 from basketlens.plans.common import cleaned_lines, raw_lines, write_parquet
-from basketlens.session import job_dir
+from basketlens.session import job_dir, new_dir
 from basketlens.sources.csv_io import read_cleaned_lines, write_transactions
 
 # Cleaned lines in SQL: known customers, truncated integer key, exact sales.
@@ -122,7 +122,7 @@ WHERE loaded_at = first_at
 def drop_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines without their later re-deliveries, written as a table."""
     deduped = drop_redelivered(raw_lines(spark, data_dir))
-    return write_parquet(deduped, f"{job_dir(spark, 'drop_redelivered_lines', data_dir)}/lines")
+    return write_parquet(deduped, f"{new_dir(spark, 'drop_redelivered_lines')}/lines")
 
 
 def write_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:

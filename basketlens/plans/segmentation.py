@@ -49,7 +49,7 @@ def _feature_table(stages: Stages, feature_set: str) -> tuple[DataFrame, list[st
         src = stages.base_with_items() if feature_set == "base_items" else stages.items()
         array_col, floor = "item_counts", 0.0
     elif feature_set in ("base_components", "components"):
-        n = stages.pca().n_features
+        n = stages.n_items
         names = [f"PC{i}" for i in range(1, n + 1)]
         src = stages.base_with_components() if feature_set == "base_components" else stages.components()
         array_col, floor = "scores", WHITEN_FLOOR
@@ -69,9 +69,9 @@ def segment(stages: Stages, feature_set: str, k: int = K, seed: int = SEED,
             init: str = "k-means++", max_iter: int = MAX_ITER) -> Segmentation:
     """Cluster the customers of ``stages`` on one feature set."""
     table, out_cols, names = _feature_table(stages, feature_set)
-    points = km.spread(table.checkpoint(eager=True), CUSTOMER_ID)
+    points = km.spread(table, CUSTOMER_ID)
     result = km.kmeans(points, FEATURES, CUSTOMER_ID, k=k, seed=seed, init=init, max_iter=max_iter)
-    labelled = km.assign(points, FEATURES, result, CUSTOMER_ID).select(*out_cols, "cluster")
+    labelled = km.assign(points, FEATURES, result).select(*out_cols, "cluster")
     return Segmentation(labelled, result, names)
 
 

@@ -6,13 +6,16 @@ folder and read back, so later stages start from files on shared storage
 instead of recomputing a long lineage, and a lost executor costs at most the
 stage in progress.
 
-With ``resume=True`` a stage whose table was completely written before (its
+Each run has its own folder.  With ``resume=True`` the folder belongs to the
+input instead: it is named after the size and time of the files of the invoice
+lines, so changed input is never answered from old tables.  A stage whose table was completely written before (its
 ``_SUCCESS`` marker exists) is reused instead of rebuilt; a stage stopped
 half-way has no marker and is rebuilt, so no partial table is ever read.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,8 @@ from basketlens.operators import items as item_ops
 from basketlens.operators.customers import base_table_from, cart_sums, item_line_counts
 from basketlens.operators.scaling import fit_scaling, scaled_expressions
 from basketlens.plans.common import cleaned_lines, write_parquet
-from basketlens.session import job_dir
+from basketlens.session import job_dir, new_dir
+from basketlens.sources.tables import INVOICE_LINES, table_path
 
 WHITEN_FLOOR = 1e-12
 
@@ -37,6 +41,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(marker.getFileSystem(conf).exists(marker))
 
 
+def input_tag(spark: SparkSession, data_dir: str) -> str:
+    """A short name that changes when the files of the invoice lines do."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, INVOICE_LINES))
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in system.listStatus(path))
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:16]
+
+
 class Stages:
     """Lazily built, written-once stage tables of one job over one dataset."""
 
@@ -44,7 +56,8 @@ class Stages:
                  n_items: int = item_ops.TOP_ITEMS):
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = job_dir(spark, job, data_dir)
+        self.folder = (f"{job_dir(spark, job, data_dir)}/{input_tag(spark, data_dir)}" if resume
+                       else new_dir(spark, job))
         self.resume = resume
         self.n_items = n_items
         self._tables: dict[str, DataFrame] = {}
@@ -110,8 +123,12 @@ class Stages:
         return self._pca
 
     def components(self) -> DataFrame:
-        return self.table("components", lambda: pca_ops.pca_scores(
-            self.item_scaled(), self.pca(), "item_scaled", CUSTOMER_ID))
+        """Scores of every customer; with fewer items than asked for, the missing scores are 0."""
+        def build() -> DataFrame:
+            scores = pca_ops.pca_scores(self.item_scaled(), self.pca(), "item_scaled", CUSTOMER_ID)
+            missing = F.array_repeat(F.lit(0.0), self.n_items - self.pca().n_features)
+            return scores.withColumn("scores", F.concat("scores", missing))
+        return self.table("components", build)
 
     # ----------------------------------------------------------- joined views
 

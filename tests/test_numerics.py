@@ -89,7 +89,7 @@ def test_kmeans_recovers_planted_clusters(spark, init):
         "id", F.array("x", "y").alias("f"))
     result = clustering.kmeans(df, "f", "id", k=3, seed=123, init=init)
     assert result.converged
-    labels = {r["id"]: r["cluster"] for r in clustering.assign(df, "f", result, "id").collect()}
+    labels = {r["id"]: r["cluster"] for r in clustering.assign(df, "f", result).collect()}
     assert [labels[i] for i in range(1, 13)] == [0] * 4 + [1] * 4 + [2] * 4
     cost = sum(min((x - cx) ** 2 + (y - cy) ** 2 for cx, cy in result.centroids) for _, x, y in PLANTED)
     assert close(cost, 24.0)
@@ -101,8 +101,8 @@ def test_kmeans_does_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(i, pts[i].tolist()) for i in range(300)], "id BIGINT, f ARRAY<DOUBLE>")
     a = clustering.kmeans(df.repartition(1), "f", "id", k=3, seed=123)
     b = clustering.kmeans(df.repartition(7), "f", "id", k=3, seed=123)
-    la = {r["id"]: r["cluster"] for r in clustering.assign(df, "f", a, "id").collect()}
-    lb = {r["id"]: r["cluster"] for r in clustering.assign(df, "f", b, "id").collect()}
+    la = {r["id"]: r["cluster"] for r in clustering.assign(df, "f", a).collect()}
+    lb = {r["id"]: r["cluster"] for r in clustering.assign(df, "f", b).collect()}
     assert la == lb
     # Converged: every centroid is the mean of its members.
     for c in range(3):
