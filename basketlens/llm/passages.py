@@ -1,15 +1,16 @@
 """Removing passages that repeat across documents, byte for byte.
 
-Two passages of ``MIN_BYTES`` that are equal pick the same anchor inside them:
-the 16 bytes with the smallest hash.  So anchors that stand in several documents
-are found first, and the bytes around them are brought together by anchor.
+The anchor of a string of ``MIN_BYTES`` is the 16 bytes in it with the smallest
+hash, so equal strings have equal anchors.  Anchors that stand in several
+documents are found first.  Then the strings of each such anchor are brought
+together; neighbours overlap, so they travel as one passage.
 
-There, equal passages are found on the Burrows-Wheeler transform of the bytes.
+There, equal strings are found on the Burrows-Wheeler transform of the passages.
 An interval of its sorted suffixes holds all places of one string.  Starting
-with the empty string, all intervals are extended backward by one byte at a
-time, so common prefixes come up by increasing length.  Intervals with a single
-place are given up, and the search stops at the minimum length: what is left
-are the repeated passages.
+with the intervals of short strings, which sorting gives anyway, all are extended
+backward by one byte at a time, so common prefixes come up by increasing length.
+Intervals with a single place are given up, and the search stops at the minimum
+length: what is left are the repeated strings.
 """
 
 from __future__ import annotations
@@ -26,62 +27,83 @@ from basketlens.llm.texts import stored, text_of
 
 MIN_BYTES = 50
 _ANCHOR = 16
-_REACH = MIN_BYTES - _ANCHOR
-_CHUNK_BYTES = 4_000_000
+#: How many anchors fit into a string.
+_CHOICES = MIN_BYTES - _ANCHOR + 1
+#: Anchors are searched together up to this size, which fits a processor's cache.
+_CHUNK_BYTES = 250_000
+#: The longest string that fits a 64-bit number with 9 bits a byte.
+_SHORT = 7
+_PLACE = np.uint64(2**31 - 1)
 _LAST_ID = 2**63 - 1
 
 
-def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` over each run of ``width`` values."""
+def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each run of ``width`` values."""
     done = 1
     while done < width:
         step = min(done, width - done)
-        values, done = pick(values[:-step], values[step:]), done + step
+        values, done = np.minimum(values[:-step], values[step:]), done + step
     return values
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of a text; each run of ``MIN_BYTES`` holds one at least."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, hashes)`` of the passages of a text: runs of strings of ``MIN_BYTES`` with one anchor."""
     if len(text) < MIN_BYTES:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 3
     word = np.frombuffer(text, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         word = word[:-step] | word[step:] << np.uint64(8 * step)
     mixed = word[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ word[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
-    least = _slide(mixed, _REACH + 1, np.minimum)
-    chosen = np.flatnonzero(_slide(np.pad(least, _REACH), _REACH + 1, np.maximum) == mixed)
-    return chosen, mixed[chosen].view(np.int64)
+    # The place in the low bits settles ties: the first of equal hashes wins in every text.
+    anchor = _sliding_min(mixed & ~_PLACE | np.arange(len(mixed), dtype=np.uint64), _CHOICES) & _PLACE
+    starts = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+    return starts, np.r_[starts[1:], len(anchor)] + MIN_BYTES - 1, mixed[anchor[starts]].view(np.int64)
+
+
+def _repeated(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows, sorted by ``keys``, share their keys with a neighbour, and the numbers of those rows' groups."""
+    starts = np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]), True][:len(keys[0]) + 1]
+    several = ~(starts[1:] & starts[:-1])
+    return several, starts[:-1].cumsum(dtype=np.int32)[several]
 
 
 def smallest_owners(passages: list[bytes], owners: np.ndarray, length: int = MIN_BYTES) -> list[np.ndarray]:
     """For each start of ``length`` bytes in each passage, the smallest owner of a passage that has the same bytes."""
-    text = np.frombuffer(b"\0".join(passages) + b"\0", np.uint8).astype(np.int64) + 1
+    text = np.frombuffer(b"\0".join(passages) + b"\0" * _SHORT, np.uint8).astype(np.int64) + 1
     sizes = np.array([len(p) + 1 for p in passages])
     ends = sizes.cumsum()
-    text[ends - 1] = 0  # no string goes on past the end of its passage
-    rank, done = text, 1
-    while done < length:  # sort the suffixes by their first 2, 4, 8 ... bytes
-        key = rank * (rank.max() + 1)
-        key[:-done] += rank[done:]
-        order = np.argsort(key, kind="stable")
-        rank = np.empty_like(key)
-        rank[order] = np.r_[0, (np.diff(key[order]) != 0).cumsum()]
+    n = ends[-1]
+    text[ends - 1] = text[n:] = 0  # no string goes on past the end of its passage
+    key = np.zeros(n, np.int64)
+    for k in range(_SHORT):
+        key = key << 9 | text[k:n + k]
+    ranks, done = [], _SHORT
+    while True:  # sort the suffixes by their first 7, 14, 28 ... bytes
+        order = np.argsort(key)
+        ranks.append(np.empty(n, np.int64))
+        ranks[-1][order] = np.r_[0, (np.diff(key[order]) != 0).cumsum()]
+        if done >= length:
+            break
+        key = ranks[-1] * n
+        key[:-done] += ranks[-1][done:]
         done *= 2
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
+    place = np.empty(n, np.int32)
+    place[order] = np.arange(n)
     before = place[order - 1]  # where the suffix that starts one byte earlier is sorted
     first = text[order]
-    live, group = np.arange(len(order)), np.zeros(len(order), np.int64)
-    for _ in range(length):
-        extended = np.full(len(order), -1)
-        extended[before[live]] = group
+    live = np.flatnonzero((np.repeat(ends, sizes) - np.arange(n))[order] > _SHORT)
+    several, group = _repeated(ranks[0][order[live]])
+    live, extended = live[several], np.full(n, -1, np.int32)
+    for _ in range(length - _SHORT):
+        if not len(live):
+            break
+        places = before[live]
+        extended[places] = group
         live = np.flatnonzero((extended >= 0) & (first > 0))
-        string = np.stack([extended[live], first[live]])
-        group = np.r_[0, (np.diff(string) != 0).any(0).cumsum()][:len(live)]
-        several = np.bincount(group, minlength=1)[group] > 1
-        live, group = live[several], group[several]
+        several, group = _repeated(extended[live], first[live])
+        live, extended[places] = live[several], -1
     owner = np.repeat(owners, sizes)
     if len(live):
         starts = np.flatnonzero(np.r_[True, np.diff(group) != 0])
@@ -161,21 +183,20 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(anchors(t.as_py())[1]) for t in batch.column("text")]
+            found = [np.unique(anchors(t.as_py())[2]) for t in batch.column("text")]
             owners = np.repeat(batch.column("id").to_numpy(), list(map(len, found)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found or [owners])), pa.array(owners)], ["anchor", "id"])
 
     def bring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for owner, digest, text, shared in zip(*(batch.column(c) for c in ("id", "digest", "text", "anchors"))):
-                text, (places, hashes) = text.as_py(), anchors(text.as_py())
+                text, (starts, ends, hashes) = text.as_py(), anchors(text.as_py())
                 own = np.isin(hashes, shared.values.to_numpy())
-                starts = np.maximum(0, places[own] - _REACH)
-                passages = [text[s:p + MIN_BYTES] for s, p in zip(starts, places[own])]
+                passages = [text[a:b] for a, b in zip(starts[own], ends[own])]
                 n = len(passages)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[own]), pa.array([owner.as_py()] * n, pa.int64()), pa.array([digest.as_py()] * n, pa.int64()),
-                     pa.array(starts), pa.array(passages, pa.binary())], ["anchor", "id", "digest", "at", "passage"])
+                     pa.array(starts[own]), pa.array(passages, pa.binary())], ["anchor", "id", "digest", "at", "passage"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

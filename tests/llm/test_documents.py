@@ -194,3 +194,10 @@ def test_repeated_passages(docs, rows, empty):
     found = [(r["id"], bytes(r["text"]), r["n_spans"]) for r in passages.drop_repeated_passages(docs).collect()]
     assert sorted(found, key=str) == sorted(wanted, key=str)
     assert passages.drop_repeated_passages(empty).count() == 0
+
+
+def test_passages_that_only_begin_alike_repeat_nothing():
+    made = [b"same start " + bytes(range(65 + k, 115 + k)) for k in (0, 60)]
+    assert all((x == k).all() for k, x in enumerate(passages.smallest_owners(made, np.array([0, 1]))))
+    same = passages.smallest_owners([b"ab" * 30, b"x" + b"ab" * 30], np.array([4, 2]))
+    assert all((x == 2).all() for x in same)
