@@ -11,6 +11,9 @@ with the intervals of short strings, which sorting gives anyway, all are extende
 backward by one byte at a time, so common prefixes come up by increasing length.
 Intervals with a single place are given up, and the search stops at the minimum
 length: what is left are the repeated strings.
+
+Copies of a whole text take part once, as the one with the smallest id, so even
+very many copies don't meet in one task.
 """
 
 from __future__ import annotations
@@ -119,15 +122,15 @@ def _spans(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor, each once in a document, those whose neighbour has the same anchor."""
+    """Of rows sorted by anchor and text, those whose anchor stands in several texts, each once."""
     held = None
     for batch in chain(batches, [None]):
         parts = [b for b in (held, batch) if b is not None]
-        if not parts:
-            return
-        rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0] if sum(map(len, parts)) else None
-        if rows is None:
+        if not sum(map(len, parts)):
             continue
+        rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        columns = [c.to_numpy() for c in rows.columns]
+        rows = rows.filter(pa.array(np.r_[True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]))
         key = rows.column("anchor").to_numpy()
         same = np.r_[False, key[1:] == key[:-1], False]
         shared = same[1:] | same[:-1]
@@ -182,10 +185,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                        F.xxhash64(text).alias("digest"), text.cast("binary").alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            found = [np.unique(anchors(t.as_py())[2]) for t in batch.column("text")]
-            owners = np.repeat(batch.column("id").to_numpy(), list(map(len, found)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found or [owners])), pa.array(owners)], ["anchor", "id"])
+            for digest, text in zip(batch.column("digest").to_pylist(), batch.column("text")):
+                if digest not in seen:
+                    seen.add(digest)
+                    found = np.unique(anchors(text.as_py())[2])
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), digest))], ["anchor", "digest"])
 
     def bring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,13 +222,19 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 [batch.column("doc"), pa.array(kept, pa.binary()), pa.array(np.add([*map(len, kept)], removed).astype(np.int64)),
                  pa.array(removed, pa.int64()), pa.array(count, pa.int64())], ["id", "text", "n_bytes", "n_removed", "n_spans"])
 
-    shared = stored(rows.select("id", "text").mapInArrow(find, "anchor long, id long")
-                    .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared_anchors, "anchor long, id long")
-                    .groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
-    spans = stored(rows.join(shared, "id").select("id", "digest", "text", "anchors")
+    texts = rows.select("id", "digest", F.sha2("text", 256).alias("sha"), F.octet_length("text").cast("long").alias("end"))
+    firsts = stored(texts.groupBy("digest", "sha").agg(F.min("id").alias("first")))
+    copies = (texts.join(firsts, ["digest", "sha"]).where((F.col("id") > F.col("first")) & (F.col("end") >= MIN_BYTES))
+              .select("id", "digest", F.lit(0).cast("long").alias("start"), "end"))
+    shared = (rows.select("digest", "text").mapInArrow(find, "anchor long, digest long")
+              .repartition("anchor").sortWithinPartitions("anchor", "digest")
+              .mapInArrow(_shared_anchors, "anchor long, digest long")
+              .groupBy("digest").agg(F.collect_set("anchor").alias("anchors")))
+    searched = stored(shared.join(firsts, "digest").select(F.col("first").alias("id"), "digest", "anchors"))
+    spans = stored(rows.join(searched, ["id", "digest"]).select("id", "digest", "text", "anchors")
                    .mapInArrow(bring, "anchor long, id long, digest long, at long, passage binary")
                    .repartition("anchor").sortWithinPartitions("anchor")
-                   .mapInArrow(_repeats, "id long, digest long, start long, end long")
+                   .mapInArrow(_repeats, "id long, digest long, start long, end long").union(copies)
                    .groupBy("id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     return (rows.join(spans, ["id", "digest"], "left").select("doc", "text", "spans")
             .mapInArrow(cut, "id long, text binary, n_bytes long, n_removed long, n_spans long"))
