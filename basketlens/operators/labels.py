@@ -11,10 +11,13 @@ batch order gives the same result.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import BASE_MEASURES, CUSTOMER_ID
+from basketlens.functions.columns import BASE_MEASURES, CUSTOMER_ID, STOCK_CODE
 from basketlens.operators.agreement import ari_from_cells
 
 RUN_ID = "run_id"
@@ -122,3 +125,97 @@ def run_overview(catalog: DataFrame, labels: DataFrame) -> DataFrame:
             .select(RUN_ID, "k", "feature_set", "started_at", F.trim("note").alias("note"),
                     F.coalesce("n_labelled", F.lit(0)).cast("long").alias("n_labelled"),
                     F.coalesce("n_corrected", F.lit(0)).cast("long").alias("n_corrected")))
+
+
+def segment_item_counts(lines: DataFrame, labels: DataFrame) -> DataFrame:
+    """Lines and customers per cluster and item code, for ``labels(customer_id, cluster)``.
+
+    Lines are counted per customer and code before the join, so a customer with
+    very many lines brings one row for each of its codes.
+    """
+    bought = (lines.filter(F.col(STOCK_CODE).isNotNull())
+              .groupBy(CUSTOMER_ID, STOCK_CODE).agg(F.count(F.lit(1)).alias("n")))
+    return (bought.join(labels, CUSTOMER_ID).groupBy(CLUSTER, STOCK_CODE)
+            .agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_customers")))
+
+
+def signature_items(counts: DataFrame) -> DataFrame:
+    """Each item's share of its cluster's lines, and that share over the item's share of all lines (``lift``)."""
+    of_cluster = counts.groupBy(CLUSTER).agg(F.sum("n_lines").alias("cluster_lines"))
+    of_item = counts.groupBy(STOCK_CODE).agg(F.sum("n_lines").alias("item_lines"))
+    total = counts.agg(F.sum("n_lines")).first()[0]
+    share = F.col("n_lines") / F.col("cluster_lines")
+    return (counts.join(of_cluster, CLUSTER).join(of_item, STOCK_CODE)
+            .select(CLUSTER, STOCK_CODE, "n_lines", "n_customers", share.alias("share"),
+                    (share / (F.col("item_lines") / F.lit(total))).alias("lift")))
+
+
+def match_clusters(clusters: Iterable[int], segments: Iterable[int],
+                   shared: Mapping[tuple[int, int], int]) -> dict[int, int]:
+    """Pair clusters one to one with earlier segments so that most customers keep theirs.
+
+    ``shared`` counts the customers of each (cluster, segment).  As many pairs as
+    possible are made; among equally good pairings the lowest cluster gets the
+    lowest segment, then the next.  Tries every set of used segments, so it suits
+    the few segments of a segmentation.
+    """
+    clusters, segments = sorted(clusters), sorted(segments)
+
+    @cache
+    def best(i: int, used: int) -> tuple[int, int, tuple[int | None, ...]]:
+        if i == len(clusters):
+            return 0, 0, ()
+        pairs, kept, rest = best(i + 1, used)
+        found = pairs, kept, (None, *rest)
+        for j in reversed(range(len(segments))):  # the last of equals wins: the lowest segment
+            if not used >> j & 1:
+                pairs, kept, rest = best(i + 1, used | 1 << j)
+                option = pairs + 1, kept + shared.get((clusters[i], segments[j]), 0), (segments[j], *rest)
+                if option[:2] >= found[:2]:
+                    found = option
+        return found
+
+    return {c: s for c, s in zip(clusters, best(0, 0)[2]) if s is not None}
+
+
+def segment_names(catalog: DataFrame, labels: DataFrame) -> list[tuple[str, str | None, int, int]]:
+    """``(run_id, previous_run, cluster, segment)``: each run's clusters under names that last over the runs.
+
+    ``labels`` are current labels.  Only the cross-counts of successive runs reach
+    the driver, a few numbers for each run of the catalogue.
+    """
+    sizes = labels.groupBy(RUN_ID).agg(F.collect_set(CLUSTER).alias("clusters"))
+    runs = catalog.join(sizes, RUN_ID).orderBy("feature_set", "started_at", RUN_ID).select("feature_set", RUN_ID, "clusters").collect()
+    before = {b[RUN_ID]: a[RUN_ID] for a, b in zip(runs, runs[1:]) if a["feature_set"] == b["feature_set"]}
+    shared: dict[str, dict[tuple[int, int], int]] = {}
+    if before:
+        pairs = labels.sparkSession.createDataFrame(list(before.items()), "run_id string, previous string")
+        then = labels.select(F.col(RUN_ID).alias("previous"), CUSTOMER_ID, F.col(CLUSTER).alias("old"))
+        cells = labels.join(pairs, RUN_ID).join(then, ["previous", CUSTOMER_ID]).groupBy(RUN_ID, CLUSTER, "old").count()
+        for run, cluster, old, n in cells.collect():
+            shared.setdefault(run, {})[cluster, old] = n
+    found, names, top = [], {}, -1
+    for run in runs:
+        previous, clusters = before.get(run[RUN_ID]), sorted(run["clusters"])
+        if previous is None:
+            names, top = {c: c for c in clusters}, max(clusters)
+        else:
+            cells = {(c, names[old]): n for (c, old), n in shared.get(run[RUN_ID], {}).items()}
+            names = match_clusters(clusters, names.values(), cells)
+            for c in clusters:
+                if c not in names:
+                    names[c] = top = top + 1
+        found += [(run[RUN_ID], previous, c, names[c]) for c in clusters]
+    return found
+
+
+def segment_moves(catalog: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled customer's lasting segment in each run, the one before, and whether they differ."""
+    current = current_labels(labels)
+    names = labels.sparkSession.createDataFrame(
+        segment_names(catalog, current), "run_id string, previous_run string, cluster int, segment int")
+    named = current.join(names, [RUN_ID, CLUSTER])
+    then = named.select(F.col(RUN_ID).alias("previous_run"), CUSTOMER_ID, F.col("segment").alias("previous_segment"))
+    return (named.join(then, ["previous_run", CUSTOMER_ID], "left")
+            .select(RUN_ID, CUSTOMER_ID, CLUSTER, "segment", "previous_segment",
+                    (F.col("segment") != F.col("previous_segment")).alias("moved")))

@@ -109,3 +109,23 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None,
     if columns:
         out = out.select("rank", *columns)
     return out
+
+
+#: Other names of a country, both as ``folded_country`` writes them.
+COUNTRY_ALIASES = {"eire": "ireland"}
+
+
+def folded_country(country: Column, aliases: dict[str, str] | None = None) -> Column:
+    """A country's name without differences of case, white space and known aliases; accents stay."""
+    bare = F.regexp_replace(F.regexp_replace(country, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
+    found = F.lower(bare)
+    for alias, name in (COUNTRY_ALIASES if aliases is None else aliases).items():
+        found = F.when(found == alias, name).otherwise(found)
+    return found
+
+
+def country_aliases(raw: DataFrame) -> DataFrame:
+    """Lines per exact spelling of a country, next to those of all its spellings together."""
+    counts = country_line_counts(raw).withColumn("folded_country", folded_country(F.col(COUNTRY)))
+    together = F.sum("n_lines").over(Window.partitionBy("folded_country"))
+    return counts.select(COUNTRY, "n_lines", "folded_country", together.alias("folded_n_lines"))

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.functions.columns import CLEANED_COLUMNS, RAW_COLUMNS
-from basketlens.operators import profiling
+from basketlens.operators import items, profiling
 from basketlens.operators.cleaning import drop_redelivered
-from basketlens.plans.common import cleaned_lines, raw_lines, write_parquet
-from basketlens.session import job_dir, new_dir
+from basketlens.plans.common import cleaned_lines, raw_lines, write_parquet, write_stage
+from basketlens.session import job_dir, new_dir, work_dir
 from basketlens.sources.csv_io import read_cleaned_lines, write_transactions
 
 # Cleaned lines in SQL: known customers, truncated integer key, exact sales.
@@ -130,3 +130,31 @@ def write_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_dir(spark, 'write_cleaned_lines', data_dir)}/cleaned_lines"
     write_transactions(cleaned_lines(spark, data_dir), path)
     return read_cleaned_lines(spark, path)
+
+
+COUNTRY_ALIASES_SQL = rf"""
+SELECT country, n_lines, folded_country,
+       CAST(sum(n_lines) OVER (PARTITION BY folded_country) AS BIGINT) AS folded_n_lines
+FROM (SELECT country, n_lines, CASE WHEN name = 'eire' THEN 'ireland' ELSE name END AS folded_country
+      FROM (SELECT *, lower(regexp_replace(regexp_replace(country, '^[\pZ\t-\r\x{{85}}]+|[\pZ\t-\r\x{{85}}]+$', '', 'g'),
+                                           '[\pZ\t-\r\x{{85}}]+', ' ', 'g')) AS name
+            FROM ({COUNTRY_LINE_COUNTS_SQL})))
+"""
+
+
+def country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines per spelling of a country and per country with its spellings merged."""
+    return profiling.country_aliases(raw_lines(spark, data_dir))
+
+
+ITEM_VOCABULARY_SQL = f"""
+SELECT stock_code AS code, CAST(row_number() OVER (ORDER BY stock_code) AS INTEGER) AS item_index
+FROM (SELECT DISTINCT stock_code FROM ({CLEANED_LINES_SQL}) WHERE stock_code IS NOT NULL)
+"""
+
+
+def item_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered list of all item codes, written as a table for one-hot jobs to reuse."""
+    work_dir(spark)  # numbering the codes needs the checkpoint folder
+    found = items.item_vocabulary(cleaned_lines(spark, data_dir)).withColumnRenamed("stock_code", "code")
+    return write_stage(spark, found, "item_vocabulary", "codes")

@@ -13,6 +13,7 @@ from basketlens.operators import agreement
 from basketlens.operators import clustering as km
 from basketlens.operators import labels as lab
 from basketlens.plans import segmentation as seg
+from basketlens.plans.common import cleaned_lines, write_stage
 from basketlens.plans.customers import CUSTOMER_BASE_TABLE_SQL
 from basketlens.plans.features import scaled_base_items
 from basketlens.plans.lines import CLEANED_LINES_SQL
@@ -272,3 +273,27 @@ def segment_agreement_with_run(spark: SparkSession, data_dir: str) -> DataFrame:
     past = lab.run_labels(_labels(spark, data_dir), run, "label_b")
     return agreement.adjusted_rand_index(fresh, past, CUSTOMER_ID).select(
         F.lit(run).alias("run_id"), "n", "ari")
+
+
+SEGMENT_SIGNATURE_ITEMS_SQL = f"""
+WITH bought AS (
+  SELECT cluster, stock_code, customer_id FROM ({CLEANED_LINES_SQL}) JOIN ({_CURRENT_SQL}) USING (customer_id)
+  WHERE stock_code IS NOT NULL AND run_id = {_latest_run_sql('base_items')})
+SELECT cluster, stock_code, count(*) AS n_lines, count(DISTINCT customer_id) AS n_customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY cluster) AS share,
+       count(*) / sum(count(*)) OVER (PARTITION BY cluster)
+         / (sum(count(*)) OVER (PARTITION BY stock_code) / sum(count(*)) OVER ()) AS lift
+FROM bought GROUP BY cluster, stock_code
+"""
+
+
+def segment_signature_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each segment of the latest spending-and-items run buys more or less often than others."""
+    run = lab.latest_run(_catalog(spark, data_dir), "base_items")
+    counts = lab.segment_item_counts(cleaned_lines(spark, data_dir), lab.run_labels(_labels(spark, data_dir), run))
+    return lab.signature_items(write_stage(spark, counts, "segment_signature_items", "counts"))
+
+
+def segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers followed over the runs of each feature set, under segment names that last."""
+    return lab.segment_moves(_catalog(spark, data_dir), _labels(spark, data_dir))

@@ -31,6 +31,8 @@ JOBS = [
     (customers.leading_customers_by_transactions, customers.LEADING_CUSTOMERS_BY_TRANSACTIONS_SQL),
     (customers.preview_base_table, customers.PREVIEW_BASE_TABLE_SQL),
     (customers.export_base_table, customers.EXPORT_BASE_TABLE_SQL),
+    (lines.country_aliases, lines.COUNTRY_ALIASES_SQL),
+    (lines.item_vocabulary, lines.ITEM_VOCABULARY_SQL),
     (features.customer_item_counts, features.CUSTOMER_ITEM_COUNTS_SQL),
     (features.item_popularity, features.ITEM_POPULARITY_SQL),
     (features.top_items, features.TOP_ITEMS_SQL),
@@ -45,6 +47,7 @@ JOBS = [
     (runs.adjusted_rand_index, runs.ADJUSTED_RAND_INDEX_SQL),
     (runs.unlabelled_active_customers, runs.UNLABELLED_ACTIVE_CUSTOMERS_SQL),
     (runs.label_lines_with_runs, runs.LABEL_LINES_WITH_RUNS_SQL),
+    (runs.segment_signature_items, runs.SEGMENT_SIGNATURE_ITEMS_SQL),
 ]
 
 # Means of doubles are summed in a different order by the two engines.
