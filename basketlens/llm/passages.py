@@ -18,6 +18,7 @@ very many copies don't meet in one task.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -30,6 +31,8 @@ from basketlens.llm.texts import stored, text_of
 
 MIN_BYTES = 50
 _ANCHOR = 16
+#: Of the bytes of a string around its anchor, half at least stand on one side.
+_SIDE = (MIN_BYTES - _ANCHOR) // 2
 #: How many anchors fit into a string.
 _CHOICES = MIN_BYTES - _ANCHOR + 1
 #: Anchors are searched together up to this size, which fits a processor's cache.
@@ -49,10 +52,13 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, ends, hashes)`` of the passages of a text: runs of strings of ``MIN_BYTES`` with one anchor."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, places, hashes)`` of the passages of a text: runs of strings of ``MIN_BYTES`` with one anchor.
+
+    ``places`` and ``hashes`` are those of the anchors; places count from the passage's start.
+    """
     if len(text) < MIN_BYTES:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 4
     word = np.frombuffer(text, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         word = word[:-step] | word[step:] << np.uint64(8 * step)
@@ -61,8 +67,10 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     mixed ^= mixed >> np.uint64(32)
     # The place in the low bits settles ties: the first of equal hashes wins in every text.
     anchor = _sliding_min(mixed & ~_PLACE | np.arange(len(mixed), dtype=np.uint64), _CHOICES) & _PLACE
+    anchor = anchor.astype(np.int64)
     starts = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-    return starts, np.r_[starts[1:], len(anchor)] + MIN_BYTES - 1, mixed[anchor[starts]].view(np.int64)
+    places = anchor[starts]
+    return starts, np.r_[starts[1:], len(anchor)] + MIN_BYTES - 1, places - starts, mixed[places].view(np.int64)
 
 
 def _repeated(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,33 +150,49 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         held = rows.slice(max(0, len(rows) - 2))
 
 
+def _sides(passage: bytes, place: int) -> list[tuple[bool, bytes]]:
+    """The bytes next to the anchor: each string of the passage holds those before it or those after it."""
+    after = place + _ANCHOR
+    return ([(True, passage[place - _SIDE:place])] * (place >= _SIDE)
+            + [(False, passage[after:after + _SIDE])] * (after + _SIDE <= len(passage)))
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of the rows' documents that stand in a document with a smaller id; rows come sorted by anchor."""
-    def search() -> pa.RecordBatch:
-        known = list(passages)
-        least = smallest_owners(known, np.array([passages[p][0] for p in known], np.int64))
+    def search(passages: dict[bytes, list]) -> pa.RecordBatch:
+        least = smallest_owners(list(passages), np.array([min(r[0] for r in rows) for rows in passages.values()], np.int64))
         out = []
-        for k, p in enumerate(known):
-            for owner, digest, at in passages[p][1]:
-                if len(starts := np.flatnonzero(least[k] < owner)):
+        for rows, first in zip(passages.values(), least):
+            for owner, digest, at in rows:
+                if len(starts := np.flatnonzero(first < owner)):
                     out += [(owner, digest, at + a, at + b) for a, b in zip(*_spans(starts, MIN_BYTES))]
         columns = zip(*out) if out else ([],) * 4
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "digest", "start", "end"])
 
-    passages: dict[bytes, list] = {}
-    size, last = 0, None
-    for batch in batches:
-        for anchor, owner, digest, at, passage in zip(*(c.to_pylist() for c in batch.columns)):
-            if anchor != last and size > _CHUNK_BYTES:
-                yield search()
-                passages, size = {}, 0
-            last = anchor
-            if passage not in passages:
-                passages[passage], size = [owner, []], size + len(passage)
-            passages[passage][0] = min(owner, passages[passage][0])
-            passages[passage][1].append((owner, digest, at))
+    def groups() -> Iterator[dict[tuple[bytes, int], list]]:
+        """For each anchor, the places of each of its passages."""
+        group, last = {}, None
+        for batch in batches:
+            for anchor, owner, digest, at, place, passage in zip(*(c.to_pylist() for c in batch.columns)):
+                if anchor != last:
+                    yield group
+                    group, last = {}, anchor
+                group.setdefault((passage, place), []).append((owner, digest, at))
+        yield group
+
+    passages, size = {}, 0
+    for group in groups():
+        sides = Counter(side for key in group for side in _sides(*key))
+        for (passage, place), rows in group.items():
+            # A passage that stands once, between bytes of its own on both sides, repeats nothing.
+            if len(rows) > 1 or any(sides[side] > 1 for side in _sides(passage, place)):
+                passages[passage] = rows
+                size += len(passage)
+        if size > _CHUNK_BYTES:
+            yield search(passages)
+            passages, size = {}, 0
     if passages:
-        yield search()
+        yield search(passages)
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,19 +214,20 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             for digest, text in zip(batch.column("digest").to_pylist(), batch.column("text")):
                 if digest not in seen:
                     seen.add(digest)
-                    found = np.unique(anchors(text.as_py())[2])
+                    found = np.unique(anchors(text.as_py())[-1])
                     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), digest))], ["anchor", "digest"])
 
     def bring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for owner, digest, text, shared in zip(*(batch.column(c) for c in ("id", "digest", "text", "anchors"))):
-                text, (starts, ends, hashes) = text.as_py(), anchors(text.as_py())
+                text, (starts, ends, places, hashes) = text.as_py(), anchors(text.as_py())
                 own = np.isin(hashes, shared.values.to_numpy())
                 passages = [text[a:b] for a, b in zip(starts[own], ends[own])]
                 n = len(passages)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[own]), pa.array([owner.as_py()] * n, pa.int64()), pa.array([digest.as_py()] * n, pa.int64()),
-                     pa.array(starts[own]), pa.array(passages, pa.binary())], ["anchor", "id", "digest", "at", "passage"])
+                     pa.array(starts[own]), pa.array(places[own]), pa.array(passages, pa.binary())],
+                    ["anchor", "id", "digest", "at", "place", "passage"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +257,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
               .groupBy("digest").agg(F.collect_set("anchor").alias("anchors")))
     searched = stored(shared.join(firsts, "digest").select(F.col("first").alias("id"), "digest", "anchors"))
     spans = stored(rows.join(searched, ["id", "digest"]).select("id", "digest", "text", "anchors")
-                   .mapInArrow(bring, "anchor long, id long, digest long, at long, passage binary")
+                   .mapInArrow(bring, "anchor long, id long, digest long, at long, place long, passage binary")
                    .repartition("anchor").sortWithinPartitions("anchor")
                    .mapInArrow(_repeats, "id long, digest long, start long, end long").union(copies)
                    .groupBy("id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
