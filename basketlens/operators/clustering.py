@@ -33,8 +33,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,28 +50,6 @@ class KMeansResult:
     converged: bool
 
 
-def _lit_array(values: list[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
-def squared_distance(x: Column, centre: list[float]) -> Column:
-    """Squared Euclidean distance from an array column to a literal point."""
-    diffs = F.zip_with(x, _lit_array(centre), lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
-
-
-def nearest(x: Column, centres: list[list[float]]) -> Column:
-    """Index of the nearest centre; exact ties go to the lower index."""
-    pairs = [F.struct(squared_distance(x, c).alias("d"), F.lit(i).alias("i"))
-             for i, c in enumerate(centres)]
-    return F.array_min(F.array(*pairs))["i"]
-
-
-def _nearest_distance(x: Column, centres: list[list[float]]) -> Column:
-    return F.least(*[squared_distance(x, c) for c in centres]) if len(centres) > 1 \
-        else squared_distance(x, centres[0])
-
-
 def check_no_nulls(features: DataFrame, column: str = _FEATURES) -> None:
     """Raise when any row has a null feature; k-means cannot place it."""
     bad = features.filter(F.col(column).isNull() | F.exists(F.col(column), lambda v: v.isNull()))
@@ -104,7 +81,7 @@ def _best_candidate(centres: list[list[float]], key: str, d: int):
             if c is None:
                 score, keep = u, np.ones(len(x), bool)
             else:
-                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                d2 = squared_distances(x, c).min(axis=1)
                 keep = d2 > 0
                 score = np.full(len(x), np.inf)
                 score[keep] = -np.log(u[keep]) / d2[keep]
@@ -122,13 +99,14 @@ def _best_candidate(centres: list[list[float]], key: str, d: int):
     return run
 
 
-def kmeans_pp_starts(points: DataFrame, k: int, seed: int, key: str) -> list[list[float]]:
-    """Seeded k-means++ starts; one pass per centre, one candidate per task."""
+def kmeans_pp_starts(points: DataFrame, k: int, seed: int, key: str,
+                     chosen: list[list[float]] | None = None) -> list[list[float]]:
+    """Seeded k-means++ starts, after those already ``chosen``; one pass per centre, one candidate per task."""
     d = int(points.select(F.size(_FEATURES)).first()[0])
     key_type = points.schema[key].dataType.simpleString()
     schema = f"s DOUBLE, k {key_type}, x ARRAY<DOUBLE>"
-    centres: list[list[float]] = []
-    for r in range(k):
+    centres = list(chosen or [])
+    for r in range(len(centres), k):
         src = points.select(key, _FEATURES, _uniform(seed, r, key).alias("_u"))
         rows = src.mapInArrow(_best_candidate(centres, key, d), schema).collect()
         if not rows:  # fewer distinct points than k
@@ -149,10 +127,14 @@ def kmeans_parallel_starts(points: DataFrame, k: int, seed: int) -> list[list[fl
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
+def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of each row of ``x`` to each centre."""
+    return np.stack([((x - c) ** 2).sum(axis=1) for c in centres], axis=1)
+
+
 def nearest_np(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Index of the nearest centre for each row of ``x``; ties to the lower index."""
-    d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    return d2.argmin(axis=1)
+    return squared_distances(x, centres).argmin(axis=1)
 
 
 def _matrix(batch: pa.RecordBatch, d: int) -> np.ndarray:
@@ -253,29 +235,40 @@ def spread(points: DataFrame, key: str) -> DataFrame:
 
 
 def kmeans(features: DataFrame, column: str, key: str, k: int = 3, seed: int = 123,
-           init: str = "k-means++", max_iter: int = 300) -> KMeansResult:
+           init: str = "k-means++", max_iter: int = 300,
+           starts: list[list[float]] | None = None) -> KMeansResult:
     """Fit k-means on ``features[column]`` (ARRAY<DOUBLE>) keyed by ``key``.
 
     ``features`` should be persisted or checkpointed by the caller: every
-    iteration reads it once.
+    iteration reads it once.  ``starts`` are used instead of seeding, if given.
+    No cluster of the result is empty; there are fewer than ``k`` only if there
+    are fewer distinct rows.
     """
     points = features.select(key, F.col(column).cast("array<double>").alias(_FEATURES))
     check_no_nulls(points)
-    if init == "k-means++":
+    if starts:
+        pass
+    elif init == "k-means++":
         starts = kmeans_pp_starts(points, k, seed, key)
     elif init == "k-means||":
         starts = kmeans_parallel_starts(points, k, seed)
     else:
         raise ValueError("init must be 'k-means++' or 'k-means||'")
-    centres, iterations, converged = lloyd(points, starts, max_iter)
-    if not converged:
-        raise RuntimeError(f"k-means did not converge within {max_iter} passes")
-    # Number clusters by their smallest key.
-    firsts = (nearest_labels(points, centres, key, out="_c")
-              .groupBy("_c").agg(F.min(key).alias("_first")).collect())
-    order = [r["_c"] for r in sorted(firsts, key=lambda r: r["_first"])]
-    order += [c for c in range(len(centres)) if c not in order]
-    return KMeansResult([centres[c] for c in order], iterations, converged)
+    iterations = 0
+    while True:
+        centres, passes, converged = lloyd(points, starts, max_iter)
+        iterations += passes
+        if not converged:
+            raise RuntimeError(f"k-means did not converge within {max_iter} passes")
+        # Number clusters by their smallest key.
+        firsts = (nearest_labels(points, centres, key, out="_c")
+                  .groupBy("_c").agg(F.min(key).alias("_first")).collect())
+        order = [r["_c"] for r in sorted(firsts, key=lambda r: r["_first"])]
+        if len(order) == len(centres):
+            return KMeansResult([centres[c] for c in order], iterations, converged)
+        # A cluster that lost all rows starts again from a row away from the other centres,
+        # which always brings rows closer to their centres, so this ends.
+        starts = kmeans_pp_starts(points, len(centres), seed, key, [centres[c] for c in order])
 
 
 def assign(features: DataFrame, column: str, result: KMeansResult, out: str = "cluster") -> DataFrame:
@@ -307,7 +300,3 @@ def features_array(df: DataFrame, scalar_columns: list[str], array_column: str |
     if len(parts) == 1:
         return parts[0].alias(out)
     return F.concat(*parts).alias(out)
-
-
-__all__ = ["KMeansResult", "assign", "centroid_table", "features_array", "kmeans",
-           "nearest", "squared_distance", "vector_to_array"]

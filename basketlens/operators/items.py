@@ -5,7 +5,8 @@ with zeros implicit, and is only widened after the top-N cut.  The cut itself
 is a rank, not a minimum count: items are ordered by line count descending,
 ties by stock code in code-point order, and the first ``n`` are kept.  The
 ranked list is at most ``n`` rows, so it is the one thing collected to the
-driver; it then travels inside the plan as a literal map, not as a join.
+driver; from there it goes to every task, which replaces codes by ranks before
+anything is shuffled.
 """
 
 from __future__ import annotations
@@ -46,10 +47,10 @@ def item_count_arrays(lines: DataFrame, codes: list[str]) -> DataFrame:
     """Per-customer counts of the given codes, as ``item_counts ARRAY<BIGINT>``.
 
     Every customer of ``lines`` gets a row, all zeros when it bought none of
-    the codes.  Lines are first reduced to ``(customer, code)`` counts, so no
-    group grows with its number of lines.
+    the codes.  Codes become ranks before the first shuffle, so at most one row
+    per task, customer and rank is sent.
     """
-    return item_arrays_from_counts(item_line_counts(lines, keep_null_codes=True), codes)
+    return item_arrays_from_counts(lines.select(CUSTOMER_ID, STOCK_CODE, F.lit(1).cast("long").alias("n_lines")), codes)
 
 
 def popularity_from_counts(counts: DataFrame) -> DataFrame:
@@ -69,10 +70,10 @@ def item_arrays_from_counts(counts: DataFrame, codes: list[str]) -> DataFrame:
     if k == 0:
         return (counts.select(CUSTOMER_ID).distinct()
                 .select(CUSTOMER_ID, F.array().cast("array<bigint>").alias("item_counts")))
-    rank_of = F.create_map(*[x for i, c in enumerate(codes) for x in (F.lit(c), F.lit(i + 1))])
-    rank = F.when(F.col(STOCK_CODE).isNotNull(), F.try_element_at(rank_of, F.col(STOCK_CODE)))
     ranks = list(range(1, k + 1))
-    wide = (counts.select(CUSTOMER_ID, rank.alias("_rank"), "n_lines")
+    # As many rows as codes asked for, so they fit every task.
+    rank_of = F.broadcast(counts.sparkSession.createDataFrame(list(zip(codes, ranks)), f"{STOCK_CODE} string, _rank int"))
+    wide = (counts.join(rank_of, STOCK_CODE, "left").select(CUSTOMER_ID, "_rank", "n_lines")
             .groupBy(CUSTOMER_ID).pivot("_rank", ranks).agg(F.sum("n_lines")))
     arr = F.array(*[F.coalesce(F.col(f"`{r}`"), F.lit(0).cast("long")) for r in ranks])
     return wide.select(CUSTOMER_ID, arr.cast("array<bigint>").alias("item_counts"))

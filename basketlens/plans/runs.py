@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -232,6 +231,13 @@ def label_lines_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.table("labelled_lines", lambda: out)
 
 
+def run_centres(features: DataFrame, labels: DataFrame, column: str = "_x") -> tuple[list[int], list[list[float]]]:
+    """The clusters of ``labels(customer_id, run_label)`` in ascending order and the mean features of their customers."""
+    rows = (features.join(labels, CUSTOMER_ID, "inner").groupBy("run_label")
+            .agg(Summarizer.mean(array_to_vector(column)).alias("m")).orderBy("run_label").collect())
+    return [r["run_label"] for r in rows], [r["m"].toArray().tolist() for r in rows]
+
+
 def reassign_to_run_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres from the latest spending-and-items run; every customer to its nearest.
 
@@ -246,17 +252,11 @@ def reassign_to_run_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     x = F.concat(F.array(*[F.col(m) for m in BASE_MEASURES]), F.col("item_scaled"))
     feats = scaled.select(CUSTOMER_ID, x.alias("_x"))
     complete = feats.filter(~F.exists("_x", lambda v: v.isNull())).checkpoint(eager=True)
-    run_lab = lab.run_labels(labels, run, "run_label")
-    centres_rows = (complete.join(run_lab, CUSTOMER_ID, "inner")
-                    .groupBy("run_label")
-                    .agg(Summarizer.mean(array_to_vector("_x")).alias("m")).collect())
-    centres_rows = sorted(centres_rows, key=lambda r: r["run_label"])
-    names = [r["run_label"] for r in centres_rows]
+    names, centres = run_centres(complete, lab.run_labels(labels, run, "run_label"))
     base = stages.base().select(CUSTOMER_ID)
     latest = lab.latest_labels(labels).filter(F.col(lab.RUN_ID) == F.lit(run)).select(
         CUSTOMER_ID, F.col(lab.CLUSTER).alias("run_label"))
-    if centres_rows:
-        centres = [list(np.asarray(r["m"].toArray(), dtype=float)) for r in centres_rows]
+    if centres:
         nearest = km.nearest_labels(complete, centres, CUSTOMER_ID, "_x", "_i")
         label_of = F.create_map(*[v for i, n in enumerate(names) for v in (F.lit(i), F.lit(n))])
         assigned = nearest.select(CUSTOMER_ID, F.try_element_at(label_of, F.col("_i")).cast("int").alias("cluster"))

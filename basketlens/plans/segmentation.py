@@ -41,7 +41,7 @@ class Segmentation:
     feature_names: list[str]
 
 
-def _feature_table(stages: Stages, feature_set: str) -> tuple[DataFrame, list[str], list[str]]:
+def feature_table(stages: Stages, feature_set: str) -> tuple[DataFrame, list[str], list[str]]:
     """Unscaled columns plus the standardized feature array ``_x``."""
     if feature_set in ("base_items", "items"):
         n = stages.n_item_columns()
@@ -68,7 +68,7 @@ def _feature_table(stages: Stages, feature_set: str) -> tuple[DataFrame, list[st
 def segment(stages: Stages, feature_set: str, k: int = K, seed: int = SEED,
             init: str = "k-means++", max_iter: int = MAX_ITER) -> Segmentation:
     """Cluster the customers of ``stages`` on one feature set."""
-    table, out_cols, names = _feature_table(stages, feature_set)
+    table, out_cols, names = feature_table(stages, feature_set)
     points = km.spread(table, CUSTOMER_ID)
     result = km.kmeans(points, FEATURES, CUSTOMER_ID, k=k, seed=seed, init=init, max_iter=max_iter)
     labelled = km.assign(points, FEATURES, result).select(*out_cols, "cluster")

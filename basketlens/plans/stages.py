@@ -62,6 +62,8 @@ class Stages:
         self.n_items = n_items
         self._tables: dict[str, DataFrame] = {}
         self._pca: pca_ops.PcaModel | None = None
+        self._codes: list[str] | None = None
+        self._item_scaled: DataFrame | None = None
         self.built: list[str] = []
         self.reused: list[str] = []
 
@@ -89,8 +91,8 @@ class Stages:
     def item_line_counts(self) -> DataFrame:
         """``(customer, code, n_lines)``, null codes kept: shared by base and items.
 
-        Both the base table and the item matrix derive from these counts, so
-        the lines are read once for them instead of three times.
+        Where a job needs the base table and the item matrix, both derive from
+        these counts, so the lines are read once for them instead of three times.
         """
         return self.table("item_line_counts",
                           lambda: item_line_counts(self.cleaned(), keep_null_codes=True))
@@ -99,12 +101,21 @@ class Stages:
         return self.table("base", lambda: base_table_from(cart_sums(self.cleaned()),
                                                           self.item_line_counts()))
 
+    def codes(self) -> list[str]:
+        """The top item codes by rank, at most ``n_items``."""
+        if self._codes is None:
+            counts = self._tables.get("item_line_counts")
+            popularity = (item_ops.item_popularity(self.cleaned()) if counts is None
+                          else item_ops.popularity_from_counts(counts))
+            self._codes = item_ops.collect_top_codes(item_ops.top_items(popularity, self.n_items))
+        return self._codes
+
     def items(self) -> DataFrame:
+        """The item matrix, from the item counts if the base table has left them, else from the lines."""
         def build() -> DataFrame:
-            counts = self.item_line_counts()
-            codes = item_ops.collect_top_codes(
-                item_ops.top_items(item_ops.popularity_from_counts(counts), self.n_items))
-            return item_ops.item_arrays_from_counts(counts, codes)
+            counts = self._tables.get("item_line_counts")
+            return (item_ops.item_count_arrays(self.cleaned(), self.codes()) if counts is None
+                    else item_ops.item_arrays_from_counts(counts, self.codes()))
         return self.table("items", build)
 
     def n_item_columns(self) -> int:
@@ -112,10 +123,12 @@ class Stages:
         return int(row[0] or 0)
 
     def item_scaled(self) -> DataFrame:
-        items = self.items()
-        stats = fit_scaling(items, (), {"item_counts": self.n_item_columns()})
-        expr = scaled_expressions(stats)["item_counts"]
-        return items.select(CUSTOMER_ID, expr.alias("item_scaled"))
+        if self._item_scaled is None:
+            items = self.items()
+            stats = fit_scaling(items, (), {"item_counts": self.n_item_columns()})
+            expr = scaled_expressions(stats)["item_counts"]
+            self._item_scaled = items.select(CUSTOMER_ID, expr.alias("item_scaled"))
+        return self._item_scaled
 
     def pca(self) -> pca_ops.PcaModel:
         if self._pca is None:

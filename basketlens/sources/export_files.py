@@ -38,8 +38,8 @@ EXPORT_COLUMNS = (
 LOADED_COLUMNS = ("file_name", "line_no") + tuple(c for _, c in EXPORT_COLUMNS)
 
 # One field after a comma: a quoted field (doubled quotes inside) or an
-# unquoted field without quotes or commas.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
+# unquoted field, in which quotes are text and come in pairs.
+_FIELD = r'("(?:[^"]++|"")*+"|(?:[^,"]++(?:"[^,"]*+"[^,"]*+)*+)?+)'
 _WELL_FORMED = rf"^(?:,{_FIELD})+$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"

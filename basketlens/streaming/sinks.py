@@ -57,18 +57,3 @@ class VersionedUpsert:
         updates = self.prepare(batch) if self.prepare else batch
         current = self.table.before(batch_id)
         self.table.commit(replace_rows(current, updates, self.keys), batch_id)
-
-
-class VersionedAppend:
-    """``foreachBatch`` sink appending each batch as its own folder ``batch=<id>``.
-
-    Rewriting the folder of a replayed batch keeps appends exactly-once.
-    """
-
-    def __init__(self, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-        self.path = path.rstrip("/")
-        self.prepare = prepare
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = self.prepare(batch) if self.prepare else batch
-        out.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 import re
 
@@ -29,6 +28,8 @@ LINES = [
     ("f1.csv", 9, '101,22,"OPEN QUOTE,1,1/3/2025 8:03,1.00,12347,France'),
     ("f1.csv", 10, "101,22,NOTE,1,13/45/2025 8:03,1.00,12347,France"),
     ("f1.csv", 11, "102,  22 ,  padded  ,-3,12/31/2026 23:59,0.001,,Côte d'Ivoire"),
+    ("f1.csv", 12, '103,23,BOX "LARGE" RED,1,1/3/2025 8:03,1.00,12347,France'),
+    ("f1.csv", 13, '103,23,BOX 5" RED,1,1/3/2025 8:03,1.00,12347,France'),
     ("f2.csv", 1, CORE),
     ("f2.csv", 2, "200,M,1,600,12348,Germany "),
     ("f2.csv", 3, '200,M,1,"1,25",12348,Germany'),
@@ -53,6 +54,7 @@ def test_good_lines(parsed):
     padded = parsed[("f1.csv", 11)]
     assert padded["reason"] is None and padded["stock_code"] == "  22 " and padded["description"] == "  padded  "
     assert padded["country"] == "Côte d'Ivoire" and padded["customer_id"] is None
+    assert parsed[("f1.csv", 12)]["description"] == 'BOX "LARGE" RED'
 
 
 def test_headers_map_by_name(parsed):
@@ -66,7 +68,7 @@ def test_headers_map_by_name(parsed):
 
 def test_bad_lines_have_reasons(parsed):
     bad = {k: r["reason"] for k, r in parsed.items() if r["reason"] is not None}
-    assert set(bad) == {("f1.csv", n) for n in (5, 6, 7, 8, 9, 10)} | {("f2.csv", 3)}
+    assert set(bad) == {("f1.csv", n) for n in (5, 6, 7, 8, 9, 10, 13)} | {("f2.csv", 3)}
     assert bad[("f1.csv", 7)] == ex.REASON_FIELDS
     assert bad[("f1.csv", 9)] == ex.REASON_QUOTE
     assert ("f1.csv", 4) not in parsed and ("f1.csv", 1) not in parsed
@@ -85,22 +87,46 @@ _DEC = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$")
 _DATE = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$")
 
 
+def _split(text):
+    """The fields of a line, read character by character; None if a quote is unbalanced."""
+    fields, at = [], 0
+    while True:
+        if text[at:at + 1] == '"':
+            field, at = "", at + 1
+            while True:
+                end = text.find('"', at)
+                if end < 0:
+                    return None
+                field, at = field + text[at:end], end + 1
+                if text[at:at + 1] != '"':
+                    break
+                field, at = field + '"', at + 1
+            if text[at:at + 1] not in ("", ","):
+                return None
+        else:
+            end = text.find(",", at)
+            end = len(text) if end < 0 else end
+            field, at = text[at:end], end
+            if field.count('"') % 2:
+                return None
+        fields.append(field)
+        if at >= len(text):
+            return fields
+        at += 1
+
+
 def _brute_force(rows):
-    """Parse with Python's csv module under the same rules, line by line."""
+    """Parse under the same rules, line by line."""
     def clean(s):
         return re.sub("\r+$", "", s[1:] if s.startswith("﻿") else s)
-    headers = {f: next(csv.reader([clean(line)])) for f, n, line in rows if n == 1}
+    headers = {f: _split(clean(line)) for f, n, line in rows if n == 1}
     out = {}
     for f, n, line in rows:
         text = clean(line)
         if n == 1 or text == "":
             continue
-        if not re.fullmatch(r'(?:,(?:"(?:[^"]|"")*"|[^,"]*))+', "," + text):
-            out[(f, n)] = None
-            continue
-        fields = next(csv.reader([text]))
-        header = headers[f]
-        if len(fields) != len(header):
+        fields, header = _split(text), headers[f]
+        if fields is None or len(fields) != len(header):
             out[(f, n)] = None
             continue
         rec = {h: (None if v in MISSING_TOKENS else v) for h, v in zip(header, fields)}
