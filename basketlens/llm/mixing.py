@@ -125,11 +125,12 @@ def first_words(text: Column, words: Column) -> Column:
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    source_col: str = "source", **options) -> DataFrame:
+                    source_col: str = "source", position_col: str | None = None, **options) -> DataFrame:
     """``docs`` as the mix reads them: in order of training, repeated or cut as ``mix`` says.
 
     All columns are carried; only the text of a document at the end of its
-    source's target is shortened.  Documents that the mix doesn't reach are left out;
+    source's target is shortened.  ``position_col`` names a column to add, with the
+    position of each reading: files don't keep the order of their rows for later steps.  Documents that the mix doesn't reach are left out;
     rows repeated with the same id and text are each read as the earliest of them.
     """
     plan = mix(docs, id_col, text_col, source_col, **options).where("taken > 0")
@@ -141,5 +142,6 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     read = met.select("row", F.explode("passes").alias("pass"), word_count(F.col(f"row.{text_col}")).alias("size"))
     whole = F.col("pass.words") >= F.col("size")
     cut = F.when(whole, F.col(f"row.{text_col}")).otherwise(first_words(F.col(f"row.{text_col}"), F.col("pass.words")))
-    return (read.select(F.col("row").withField(text_col, cut).alias("row"), F.col("pass.position").alias("position"))
-            .orderBy("position").select("row.*"))
+    ordered = (read.select(F.col("row").withField(text_col, cut).alias("row"), F.col("pass.position").alias("position"))
+               .orderBy("position"))
+    return ordered.select("row.*", F.col("position").alias(position_col)) if position_col else ordered.select("row.*")

@@ -9,6 +9,9 @@ the lengths that make it up are traced back, and the same filling is repeated
 as often as the remaining lengths allow.
 
 Each rest then finds its place from its number among the rests of its length.
+
+Documents that have a place in the training run are packed in stretches of the
+run, each with a plan of its own, so that the sequences keep the order.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from basketlens.llm.tokens import byte_level_encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+#: Sequences that are packed together when documents have an order: half a million tokens, as many as a small training batch.
+STRETCH = 256
 
 
 @dataclass
@@ -157,3 +162,42 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: i
             .select(*names[:5], (F.col("base") + F.col("number")).alias("number"))
             .mapInArrow(scan, f"id {cut.schema['id'].dataType.simpleString()}, "
                         + ", ".join(f"{n} bigint" for n in names[1:])))
+
+
+def pack_in_order(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+                  stretch: int = STRETCH, id_col: str = "doc_id", text_col: str = "text",
+                  position_col: str = "position") -> DataFrame:
+    """``pack`` for documents that have a ``position`` from 0 to 1 in the training run; null counts as 0.
+
+    The run is cut into equal stretches of about ``stretch`` sequences.  A sequence
+    has documents of one stretch only, and sequences are numbered by stretch and
+    inside it by the mean position of their tokens.
+    """
+    position = F.coalesce(docs[position_col].cast("double"), F.lit(0.0))
+    keyed = docs.select(F.struct(docs[id_col].alias("id"), position.alias("position")).alias("key"),
+                        docs[text_col].alias("text"))
+    cut = stored(pieces(keyed, tokenizer, size, end_id, "key", "text"))
+    stretches = max(1, round((cut.agg(F.sum("length")).first()[0] or 0) / (size * stretch)))
+    number = F.greatest(F.lit(0), F.least(F.lit(stretches - 1), F.floor(F.col("id.position") * stretches)))
+
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ("position", "id", "start", "ids_crc32")])
+        lengths, order = rows["length"].to_numpy(), np.argsort(rows["length"].to_numpy(), kind="stable")
+        kinds, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+        numbers = np.empty(len(lengths), np.int64)
+        numbers[order] = np.arange(len(lengths)) - np.repeat(first, counts)
+        sequences, offsets = places(plan(dict(zip(kinds.tolist(), counts.tolist())), size))(lengths, numbers)
+        mean = np.bincount(sequences, rows["position"].to_numpy() * lengths) / np.bincount(sequences, lengths)
+        turn = np.argsort(np.argsort(mean, kind="stable"))
+        return (rows.drop_columns("position").append_column("sequence", pa.array(turn[sequences], pa.int64()))
+                .append_column("offset", pa.array(offsets)))
+
+    names = ["start", "length", "ids_crc32", "doc_tokens"]
+    filled = stored(cut.select(number.cast("long").alias("stretch"), "id.*", *names).groupBy("stretch").applyInArrow(
+        fill, f"stretch bigint, id {docs.schema[id_col].dataType.simpleString()}, "
+        + ", ".join(f"{n} bigint" for n in [*names, "sequence", "offset"])))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)  # over one short row for each stretch
+    base = (filled.groupBy("stretch").agg((F.max("sequence") + 1).alias("n"))
+            .select("stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")))
+    return (filled.join(F.broadcast(base), "stretch")
+            .select("id", *names, (F.col("base") + F.col("sequence")).alias("sequence_id"), "offset"))

@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all documents that the one before it kept and returns those
-that go on, with the columns of ``documents``; the last returns the places of
-their tokens in the training sequences.
+that go on, with the columns of ``documents``; mixing adds their ``position`` in the
+training run.  The last returns the places of their tokens in the training
+sequences, which follow that position.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, cut and order the documents by the sources' weights over the training run."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, position_col="position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's tokens their places in the training sequences."""
-    packed = packing.pack(docs, tokens.tokenizer_path(jobs.BYTE_VOCABULARY))
+    """Give each document's tokens their places in the training sequences, in order of training."""
+    packed = packing.pack_in_order(docs, tokens.tokenizer_path(jobs.BYTE_VOCABULARY))
     return packed.withColumnRenamed("id", "doc_id")
 
 

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketlens.llm import (boilerplate, exact_copies, licenses, mixing, near_copies, packing, passages, quality, tokens,
                             vector_search)
 
@@ -154,6 +155,32 @@ def test_mixture(docs, rows, empty):
     assert mixing.mix(empty).count() == mixing.mixed_documents(empty).count() == 0
 
 
+def test_sequences_follow_the_mix(spark):
+    made = [(i, f"{i} " + "some made-up words " * (40 + i * 7919 % 400), "ab"[i % 2], "x", i) for i in range(600)]
+    options = {"weights": (1.0, 1.0), "slopes": (0.9, -0.9), "share": 1.0}
+    mixed = mixing.mixed_documents(spark.createDataFrame(made, SCHEMA), position_col="position", **options)
+    path = tokens.tokenizer_path("byte_bpe_50k.json")
+    packed = packing.pack_in_order(mixed.orderBy("doc_id"), path, stretch=16).toPandas()
+    placed = packed.sort_values(["sequence_id", "offset"])
+    assert (placed.groupby("sequence_id").length.cumsum() - placed.length == placed.offset).all()
+    assert placed.groupby("sequence_id").length.sum().max() <= packing.SEQUENCE_TOKENS
+    assert sorted(set(placed.sequence_id)) == list(range(placed.sequence_id.max() + 1))
+    assert packed.length.sum() == packing.pack(mixed, path).agg(F.sum("length")).first()[0]
+    # Source a (even ids) grows from 5 % to 95 % of the words over the run.
+    quarter = placed.sequence_id * 4 // (placed.sequence_id.max() + 1)
+    shares = [placed.length[(quarter == q) & (placed.id % 2 == 0)].sum() / placed.length[quarter == q].sum() for q in range(4)]
+    assert shares == pytest.approx([0.16, 0.39, 0.61, 0.84], abs=0.08)
+
+
+def test_pipeline_packs_in_order_of_training(spark):
+    made = [(i, f"{i} " + "some made-up words " * 900, "abc"[i % 3], "x", i) for i in range(60)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(made, SCHEMA), "")
+    packed = corpus_pipeline.pack_sequences(spark, mixed.orderBy("doc_id"), "").where(f"length = {packing.SEQUENCE_TOKENS}")
+    first = mixed.groupBy("doc_id").agg(F.min("position").alias("position"), F.count("*").alias("n")).where("n = 1")
+    found = packed.join(first, "doc_id").orderBy("sequence_id").toPandas()
+    assert len(found) > 10 and found.position.is_monotonic_increasing
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(2)
     made = [(i, [float(x) for x in rng.integers(-3, 4, 4) / 4]) for i in range(400)]
