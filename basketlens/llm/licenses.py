@@ -1,19 +1,16 @@
 """Finding license notices in documents.
 
-A text is read in overlapping windows of eight words, which hold four runs of
-five words (shingles) each.  Each window gets ``BANDS`` MinHash values, and so do
-the windows of the license templates.  A template is retrieved for a document
-if any value agrees.  Even a notice of one shingle, alone in a window with three
-others, agrees with a probability of 1 - (3/4)^24 = 99.9 %; longer ones more
-surely.  For the templates retrieved, the share of their shingles that the
-document contains is then computed exactly.
+A text is read in runs of five words (shingles).  All shingles of the known
+notices stand in one set, so one lookup for each shingle of a document finds
+every notice that it has a part of.  For those, the share of their shingles that
+the document contains is then computed exactly.
 
 All of it happens inside the row of a document, so no text is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +18,19 @@ from pyspark.sql import functions as F
 from basketlens.llm.texts import once, text_of
 
 SHINGLE_WORDS = 5
-WINDOW_SHINGLES = 4
-BANDS = 24
 CONTAINMENT = 0.8
 
 #: Notices that stand for a license, by its SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "MIT (permission notice)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-                               "software and associated documentation files (the \"Software\"), to deal in the Software "
-                               "without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-           "that the following conditions are met",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "MIT": ["Released under the MIT License."],
+    "MIT (permission notice)": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+                                "software and associated documentation files (the \"Software\"), to deal in the Software "
+                                "without restriction"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met"],
 }
 
 
@@ -49,43 +44,38 @@ def shingles(text: Column) -> Column:
     return once(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""), runs)
 
 
-def _band_values(runs: Column, step: int) -> Column:
-    """The MinHash values of the windows that start at every ``step``-th shingle, as one array."""
-    seeds = F.array(*[F.xxhash64(F.lit(f"band {k}")) for k in range(BANDS)])
-    values = lambda w: F.transform(seeds, lambda s: F.array_min(F.transform(w, lambda h: h.bitwiseXOR(s))))
-    starts = lambda hashes: F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(step))
-    return once(F.transform(runs, lambda s: F.xxhash64(s)), lambda hashes: F.flatten(F.transform(
-        starts(hashes), lambda i: once(F.slice(hashes, i, WINDOW_SHINGLES), values))))
-
-
-def license_matches(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = CONTAINMENT,
+def license_matches(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, containment: float = CONTAINMENT,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licenses that documents mention: ``(id, license, containment, first_word)``.
 
-    One row for each document and template of which at least the share
-    ``containment`` of the shingles stands in the document; ``first_word`` is the
-    number (from 0) of the word where the first of them begins.  Null and empty
-    texts have no licenses, repeated rows are repeated, and an empty table gives
-    an empty result.
+    One row for each document and license with a wording of which at least the share
+    ``containment`` of the shingles stands in the document, for the wording with the
+    largest share, then the earliest; ``first_word`` is the number (from 0) of the word
+    where the first of its shingles begins.  Null and empty texts have no licenses,
+    repeated rows are repeated, and an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    # A few notices: their values fit into the plan.
-    known = (spark.createDataFrame(list(templates.items()), "license string, text string")
-             .select("license", shingles(F.col("text")).alias("runs"))
-             .select("license", F.array_distinct("runs").alias("runs"), _band_values(F.col("runs"), 1).alias("values"))
-             .collect())
+    wordings = [(name, text.split("...")) for name, texts in templates.items() for text in texts]
+    # A few hundred short notices: their shingles fit into the plan.
+    known = (docs.sparkSession.createDataFrame(wordings, "license string, parts array<string>")
+             .select("license", F.array_distinct(F.flatten(F.transform("parts", shingles))).alias("runs")).collect())
     table = F.array(*[F.struct(F.lit(t["license"]).alias("license"), F.lit(t["runs"]).alias("runs"),
-                               F.lit(sorted(set(t["values"]))).alias("values")) for t in known])
-    every = sorted({v for t in known for v in t["values"]})
+                               F.lit(k).alias("number")) for k, t in enumerate(known)])
+    every = sorted({run for t in known for run in t["runs"]})
+
+    def share(runs: Column, met: Column, t: Column) -> Column:
+        return once(F.array_intersect(t["runs"], met), lambda both: F.struct(
+            t["license"].alias("license"), (F.size(both) / F.size(t["runs"])).alias("containment"),
+            (F.array_min(F.transform(both, lambda s: F.array_position(runs, s))) - 1).alias("first_word"),
+            t["number"].alias("number")))
+
+    def best(found: Column) -> Column:
+        rank = lambda m: F.struct(-m["containment"], m["first_word"], m["number"])
+        return F.filter(found, lambda m: ~F.exists(found, lambda o: (o["license"] == m["license"]) & (rank(o) < rank(m))))
 
     def found(runs: Column) -> Column:
-        met = F.filter(_band_values(runs, WINDOW_SHINGLES), lambda v: v.isin(every))
-        return F.filter(once(met, lambda met: F.transform(
-            F.filter(table, lambda t: F.arrays_overlap(t["values"], met)), lambda t: once(
-                F.array_intersect(t["runs"], runs), lambda both: F.struct(
-                    t["license"].alias("license"), (F.size(both) / F.size(t["runs"])).alias("containment"),
-                    (F.array_min(F.transform(both, lambda s: F.array_position(runs, s))) - 1).alias("first_word"))))),
-            lambda m: m["containment"] >= containment)
+        return once(F.filter(runs, lambda r: r.isin(every)), lambda met: once(F.filter(F.transform(
+            F.filter(table, lambda t: F.arrays_overlap(t["runs"], met)), lambda t: share(runs, met, t)),
+            lambda m: m["containment"] >= containment), best))
 
     return (docs.select(docs[id_col].alias("id"), F.explode(once(shingles(text_of(docs[text_col])), found)).alias("m"))
-            .select("id", "m.*"))
+            .select("id", "m.license", "m.containment", "m.first_word"))

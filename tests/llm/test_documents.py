@@ -206,6 +206,13 @@ def test_licenses(docs, empty):
     assert licenses.license_matches(empty).count() == 0
 
 
+def test_short_notices_are_found_wherever_they_stand(spark):
+    made = [(i, " ".join(f"w{i}x{k}" for k in range(i % 50)) + " Released under the MIT License. " + f"v{i} " * 9, None, None, i)
+            for i in range(3000)]
+    found = licenses.license_matches(spark.createDataFrame(made, SCHEMA))
+    assert found.where("license = 'MIT' and containment = 1").count() == 3000
+
+
 def test_repeated_passages(docs, rows, empty):
     texts = [((2**63 if r[0] is None else r[0]), (r[1] or "").encode()) for r in rows]
     first: dict[bytes, int] = {}
