@@ -1,6 +1,6 @@
 """Finding license notices in documents.
 
-A text is read in runs of five words (shingles).  All shingles of the known
+A text is read in runs of four words (shingles).  All shingles of the known
 notices stand in one set, so one lookup for each shingle of a document finds
 every notice that it has a part of.  For those, the share of their shingles that
 the document contains is then computed exactly.
@@ -17,25 +17,71 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.texts import once, text_of
 
-SHINGLE_WORDS = 5
+SHINGLE_WORDS = 4
 CONTAINMENT = 0.8
 
-#: Notices that stand for a license, by its SPDX identifier.
+
+def _gnu(name: str, short: str, version: str) -> list[str]:
+    """Wordings for one version of a GNU license."""
+    major = version.removesuffix(".0")
+    return [f"GNU {name} version {major}", f"GNU {name} v{major}", f"License ({short}) version {major}",
+            f"version {major} of the GNU {name.removesuffix(' License')}",
+            f"GNU {name} as ... either version {major} of", f"GNU {name} as ... Foundation, version {major} of",
+            f"under the {short}v{major} license", f"licensed under the {short}v{major}", f"released under the {short}v{major}",
+            f"under the {short} v{major}", f"under the {short} version {major}", f"under the {short}-{version}",
+            f"SPDX-License-Identifier: {short}-{version}"]
+
+
+def _creative_commons(code: str, name: str, version: str) -> list[str]:
+    """Wordings for one version of a Creative Commons license."""
+    return [f"CC {code} {version}", f"Creative Commons {name} {version}", f"org/licenses/{code}/{version}"]
+
+
+#: Wordings that stand for a license, by its SPDX identifier where it has one.  "..." stands for any words between two
+#: parts.  Where a version tells licenses apart, a wording has four shingles at most, so that all of them must be there.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": ["Released under the MIT License."],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license", "Apache-2.0 license",
+                   "org/licenses/LICENSE-2.0", "SPDX-License-Identifier: Apache-2.0"],
+    "MIT": ["under the MIT License", "under an MIT license", "terms of the MIT License", "The MIT License (MIT)",
+            "SPDX-License-Identifier: MIT"],
     "MIT (permission notice)": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this "
                                 "software and associated documentation files (the \"Software\"), to deal in the Software "
                                 "without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "ISC": ["under the ISC license", "terms of the ISC license", "SPDX-License-Identifier: ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "BSD": ["under the BSD license", "under a BSD-style license",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-clause BSD license", "under the Simplified BSD license",
+                     "SPDX-License-Identifier: BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-clause BSD license", "SPDX-License-Identifier: BSD-3-Clause",
+                     "nor the names of its contributors may be used to endorse or promote products derived from this "
+                     "software without specific prior written permission"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0",
+                "SPDX-License-Identifier: MPL-2.0"],
+    "EPL-2.0": ["Eclipse Public License v. 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0",
+                "Eclipse Public License 2.0", "SPDX-License-Identifier: EPL-2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0", "SPDX-License-Identifier: BSL-1.0"],
+    "Unlicense": ["free and unencumbered software released into the public domain", "SPDX-License-Identifier: Unlicense"],
+    "CC0-1.0": ["CC0 1.0 Universal", "under CC0 1.0", "under the CC0 1.0", "org/publicdomain/zero/1.0",
+                "SPDX-License-Identifier: CC0-1.0"],
+    "LGPL-2.0": ["GNU Library General Public License version 2", "SPDX-License-Identifier: LGPL-2.0",
+                 "GNU Library General Public License as ... either version 2 of"],
+    **{f"{short}-{version}": _gnu(name, short, version) for name, short, version in [
+        ("General Public License", "GPL", "2.0"), ("General Public License", "GPL", "3.0"),
+        ("Lesser General Public License", "LGPL", "2.1"),
+        ("Lesser General Public License", "LGPL", "3.0"), ("Affero General Public License", "AGPL", "3.0")]},
+    **{f"CC-{code}-{version}": _creative_commons(code, name, version) for version in ("2.0", "2.5", "3.0", "4.0")
+       for code, name in [
+           ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+           ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+           ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]},
 }
 
 
 def shingles(text: Column) -> Column:
-    """Runs of five lower-cased words (letters and digits); a shorter text makes one run, an empty one none."""
+    """Runs of four lower-cased words (letters and digits); a shorter text makes one run, an empty one none."""
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
         return F.when(F.size(words) == 0, F.array().cast("array<string>")).otherwise(

@@ -213,6 +213,27 @@ def test_short_notices_are_found_wherever_they_stand(spark):
     assert found.where("license = 'MIT' and containment = 1").count() == 3000
 
 
+def test_licenses_in_their_usual_wordings(spark):
+    gnu = ("This program is free software{}you can redistribute it and/or modify it under the terms of the GNU {} License as "
+           "published by the Free Software Foundation{} version {} of the License, or (at your option) any later version.")
+    texts = [
+        ("GPL-3.0", gnu.format(": ", "General Public", ", either", 3)), ("GPL-2.0", gnu.format("; ", "General Public", "; either", 2)),
+        ("LGPL-2.1", gnu.format("; ", "Lesser General Public", "; either", 2.1)),
+        ("AGPL-3.0", gnu.format(": ", "Affero General Public", ", either", 3)),
+        ("GPL-3.0", "This program is licensed under the GNU General Public License, version 3"),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("LGPL-2.1", "You may use it under the GNU Lesser General Public License (LGPL) version 2.1"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+                "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+        ("CC-BY-4.0", "The text is available under CC BY 4.0."), ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("MIT", "// SPDX-License-Identifier: MIT"), ("Apache-2.0", "Distributed under the Apache 2.0 license.")]
+    made = [(i, f"some words before {text} and more", None, None, i) for i, (_, text) in enumerate(texts)]
+    found = licenses.license_matches(spark.createDataFrame(made, SCHEMA)).collect()
+    assert sorted((r["id"], r["license"]) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_repeated_passages(docs, rows, empty):
     texts = [((2**63 if r[0] is None else r[0]), (r[1] or "").encode()) for r in rows]
     first: dict[bytes, int] = {}
