@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import (boilerplate, exact_copies, licenses, mixing, near_copies, packing, passages, quality,
-                            tokens, vector_search)
+from basketlens.llm import (boilerplate, exact_copies, filter_audit, language_model, licenses, mixing, near_copies, packing,
+                            passages, quality, tokens, vector_search, whitening)
 from basketlens.llm.texts import stored
 from basketlens.sources.tables import read_table
 
@@ -14,9 +14,14 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
+def fold(doc_id: str | Column, folds: int) -> Column:
+    """One of ``folds`` parts of the documents, by a checksum of the id."""
+    return F.crc32((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string").cast("binary")) % folds
+
+
 def held_out(doc_id: str | Column = "doc_id") -> Column:
     """True for the fifth of the documents whose labels no model learns from."""
-    return F.crc32((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string").cast("binary")) % 5 == 0
+    return fold(doc_id, 5) == 0
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.AdditiveModel:
@@ -87,3 +92,21 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
                         F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's coordinates on the 16 strongest components, whitened."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes in each language, in every order of the filters."""
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document, learnt from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_model.text_scores(docs, fold("doc_id", 7) != 2)
+    return found.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
