@@ -31,11 +31,12 @@ from pyspark.sql import functions as F
 from basketlens.llm.elias_fano import EliasFano
 from basketlens.llm.texts import text_of
 
-BLOCK_BYTES = 16_000_000
-#: Distinct n-grams that a slice gets from all blocks, at about one n-gram for 4 bytes of text.
-SLICE_BYTES = 16_000_000
+#: Text in a block, which takes some 40 times as much memory.  With larger blocks, common n-grams are sent less often.
+BLOCK_BYTES = 5_000_000
+#: Text for each slice of the keys; a slice gets about one n-gram for four bytes.  For very large corpora, raise both.
+SLICE_BYTES = 10_000_000
 #: Weight of the shorter context's probability, in occurrences, for pairs and triples.
-PRIORS = (200.0, 20.0)
+PRIORS = (1000.0, 20.0)
 #: Quantised steps in a decade of probability; a double byte holds 16 decades.
 STEPS = 4096
 _END = np.uint64(xxhash.xxh64_intdigest(b""))
@@ -165,13 +166,6 @@ class Trie:
         return np.where(triple >= 0, level(self.probabilities[2], triple, 0), double + level(self.backoffs[1], longer, 0))
 
 
-def _slices(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the keys, and where in it each of ``count`` equal slices of the key space begins and the last ends."""
-    order = np.argsort(keys)
-    limits = [slice_ * 2**64 // count for slice_ in range(count)]
-    return order, np.r_[np.searchsorted(keys[order], np.array(limits, np.uint64)), len(keys)]
-
-
 def text_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
                 block_bytes: int = BLOCK_BYTES, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The log10 probability of each whole text, from a model of the texts where ``training`` is true.
@@ -200,14 +194,14 @@ def text_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def ask(table: pa.Table) -> pa.Table:
         grams = Grams.of(table.column("text").combine_chunks())
         counts, keys = grams.counts(table.column("training").to_numpy()), np.concatenate(grams.keys)
-        order, at = _slices(keys, slices)
+        order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
-        parts = [(s, a, b) for s, (a, b) in enumerate(zip(at, at[1:])) if b > a]
+        number = ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.r_[True, np.diff(number) > 0])
         return pa.table({
-            "slice": pa.array([s for s, _, _ in parts], pa.int64()),
-            "block": pa.array([table.column("block")[0].as_py()] * len(parts), pa.int64()),
-            "keys": pa.array([keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for _, a, b in parts], pa.binary())})
+            "slice": pa.array(number[starts]), "block": pa.array(np.full(len(starts), table.column("block")[0].as_py())),
+            "keys": pa.array([part.tobytes() for part in np.split(keys, starts[1:])], pa.binary()),
+            "counts": pa.array([part.tobytes() for part in np.split(counts, starts[1:])], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         keys = np.concatenate([np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")])
