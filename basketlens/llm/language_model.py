@@ -3,8 +3,10 @@
 The counts of all n-grams of the corpus are too many for one machine, but the
 documents of a block can only ask for their own.  So each block of documents sends the
 keys of its distinct n-grams to slices of the key space, with the counts of its
-training texts; each slice adds them up over all blocks and answers.  The block then
-holds the part of the model that it needs as a trie, and scores its documents with it.
+training texts; each slice adds them up and answers with what the other blocks have.
+Words and pairs go first.  A triple can only stand in another block if both of its pairs
+do, so few triples need to follow.  The block then holds the part of the model that it
+needs as a trie, and scores its documents with it.
 
 The trie has a level for words, one for pairs and one for triples.  Each level keeps the
 last words of its n-grams as one rising sequence in Elias-Fano form, where the children of
@@ -22,9 +24,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ SLICE_BYTES = 10_000_000
 PRIORS = (1000.0, 20.0)
 #: Quantised steps in a decade of probability; a double byte holds 16 decades.
 STEPS = 4096
-_END = np.uint64(xxhash.xxh64_intdigest(b""))
+_END = pd.util.hash_array(np.array([""], object))[0]
 
 
 def _mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -61,12 +63,19 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _hashes(words: pa.DictionaryArray) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for w in words.dictionary.cast(pa.large_binary()).to_pylist()], np.uint64)
+    return pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+
+
+def _an_example(numbers: np.ndarray, tokens: np.ndarray, count: int) -> np.ndarray:
+    """For each n-gram number, one of the tokens that have it."""
+    found = np.empty(count, np.int64)
+    found[numbers] = tokens
+    return found
 
 
 @dataclass
 class Grams:
-    """The words, pairs and triples of a block of texts, each text closed by an end marker.
+    """The distinct words, pairs and triples of a block of texts, each text closed by an end marker.
 
     The end marker of the text before also stands for the beginning of a text.
     """
@@ -74,9 +83,11 @@ class Grams:
     tokens: np.ndarray  # number of each token's word
     firsts: np.ndarray  # index of each text's first token
     inner: np.ndarray  # tokens that are not the first of their text; these have triples
-    pairs: np.ndarray  # of each token: number of its pair
-    triples: np.ndarray  # of each inner token: number of its triple
-    keys: list[np.ndarray]  # keys of the distinct words, pairs and triples
+    pair_of: np.ndarray  # of each token: number of its pair
+    triple_of: np.ndarray  # of each inner token: number of its triple
+    pairs: tuple[np.ndarray, np.ndarray]  # of each pair: numbers of its two words
+    triples: tuple[np.ndarray, np.ndarray]  # of each triple: numbers of its first and its last pair
+    keys: list[np.ndarray]  # keys of the words, pairs and triples
 
     @classmethod
     def of(cls, texts: pa.Array) -> Grams:
@@ -91,25 +102,35 @@ class Grams:
         is_word[ends] = False
         tokens[is_word] = number[:-1][words.indices.to_numpy()]
         hashes, firsts = hashes[order], ends - sizes
-        pairs, pair_of = np.unique(np.roll(tokens, 1) * len(hashes) + tokens, return_inverse=True)
-        pair_keys = _mixed(hashes[pairs // len(hashes)], hashes[pairs % len(hashes)])
+        found, pair_of = np.unique(np.roll(tokens, 1) * len(hashes) + tokens, return_inverse=True)
+        pairs = found // len(hashes), found % len(hashes)
         is_first = np.zeros(len(tokens), bool)
         is_first[firsts] = True
         inner = np.flatnonzero(~is_first)
-        triples, triple_of = np.unique(pair_of[inner - 1] * len(hashes) + tokens[inner], return_inverse=True)
-        triple_keys = _mixed(pair_keys[triples // len(hashes)], hashes[triples % len(hashes)])
-        return cls(tokens, firsts, inner, pair_of, triple_of, [hashes, pair_keys, triple_keys])
-
-    def counts(self, training: np.ndarray) -> np.ndarray:
-        """How often each n-gram of ``keys``, one level after the other, occurs in the training texts."""
+        found, triple_of = np.unique(pair_of[inner - 1] * len(hashes) + tokens[inner], return_inverse=True)
+        triples = found // len(hashes), pair_of[_an_example(triple_of, inner, len(found))]
+        pair_keys = _mixed(hashes[pairs[0]], hashes[pairs[1]])
+        triple_keys = _mixed(pair_keys[triples[0]], hashes[pairs[1][triples[1]]])
+        return cls(tokens, firsts, inner, pair_of, triple_of, pairs, triples, [hashes, pair_keys, triple_keys])
+
+    def counts(self, training: np.ndarray) -> list[np.ndarray]:
+        """How often each word, pair and triple occurs in the training texts."""
         learnt = np.repeat(training, np.diff(np.r_[self.firsts, len(self.tokens)]))
-        found = [np.bincount(numbers[use], minlength=len(keys)) for numbers, use, keys in
-                 zip((self.tokens, self.pairs, self.triples), (learnt, learnt, learnt[self.inner]), self.keys)]
-        return np.concatenate(found).astype(np.uint32)
+        return [np.bincount(numbers[use], minlength=len(keys)) for numbers, use, keys in
+                zip((self.tokens, self.pair_of, self.triple_of), (learnt, learnt, learnt[self.inner]), self.keys)]
+
+    def shared_triples(self, shared: np.ndarray) -> np.ndarray:
+        """The triples that other blocks can have too, if they have the pairs that are ``shared``."""
+        return np.flatnonzero(shared[self.triples[0]] & shared[self.triples[1]])
+
 
+def _quantised(probabilities: np.ndarray) -> np.ndarray:
+    return np.minimum(np.round(-np.log10(probabilities) * STEPS), 2**16 - 1).astype(np.uint16)
 
-def _quantised(logs: np.ndarray) -> np.ndarray:
-    return np.minimum(np.round(-logs * STEPS), 2**16 - 1).astype(np.uint16)
+
+def _level(values: np.ndarray, at: np.ndarray, missing: float | np.ndarray) -> np.ndarray:
+    """The logs that ``values`` hold at ``at``, ``missing`` where that is -1."""
+    return np.where(at >= 0, np.r_[values, np.uint16(0)][at] / -STEPS, missing)
 
 
 class Trie:
@@ -121,49 +142,72 @@ class Trie:
 
     def __init__(self, grams: Grams, counts: list[np.ndarray], total: int, vocabulary: int):
         seen = [np.flatnonzero(c) for c in counts]
+        node = [np.cumsum(c > 0) - 1 for c in counts]
         words, pairs, triples = (c[s].astype(float) for c, s in zip(counts, seen))
         self.unknown = -np.log10(total + vocabulary + 1)
         self.words = EliasFano(grams.keys[0][seen[0]])
-        node = [np.cumsum(c > 0) - 1 for c in counts]
-        # The words of each pair, from any of its tokens.
-        token = np.empty(len(counts[1]), np.int64)
-        token[grams.pairs] = np.arange(len(grams.tokens))
-        token = token[seen[1]]
-        context, word = node[0][grams.tokens[token - 1]], node[0][grams.tokens[token]]
+        context, word = (node[0][w[seen[1]]] for w in grams.pairs)
         self.pairs = EliasFano(context * len(words) + word)
         first_pair = np.searchsorted(context, np.arange(len(words) + 1))
         self.first_pair, self.fan_out = EliasFano(first_pair), int(np.diff(first_pair).max(initial=1))
+        longer, shorter = (node[1][p[seen[2]]] for p in grams.triples)
+        self.triples = EliasFano(longer * self.fan_out + shorter - first_pair[context[shorter]])
         p = (words + 1) / (total + vocabulary + 1)
         p_pair = (pairs + PRIORS[0] * p[word]) / (words[context] + PRIORS[0])
-        inner = np.empty(len(counts[2]), np.int64)
-        inner[grams.triples] = grams.inner
-        inner = inner[seen[2]]
-        longer, shorter = node[1][grams.pairs[inner - 1]], node[1][grams.pairs[inner]]
-        self.triples = EliasFano(longer * self.fan_out + shorter - first_pair[context[shorter]])
         p_triple = (triples + PRIORS[1] * p_pair[shorter]) / (pairs[longer] + PRIORS[1])
-        self.probabilities = [_quantised(np.log10(x)) for x in (p, p_pair, p_triple)]
-        self.backoffs = [_quantised(np.log10(m / (c + m))) for m, c in zip(PRIORS, (words, pairs))]
+        self.probabilities = [_quantised(x) for x in (p, p_pair, p_triple)]
+        self.backoffs = [_quantised(m / (c + m)) for m, c in zip(PRIORS, (words, pairs))]
 
-    def logs(self, hashes: np.ndarray, tokens: np.ndarray, inner: np.ndarray) -> np.ndarray:
+    def logs(self, grams: Grams) -> np.ndarray:
         """The log10 probability of each token after the two before it."""
-        word = self.words.find(hashes)[tokens]
-        context = np.roll(word, 1)
-        pair = np.full(len(tokens), -1)
-        known = np.flatnonzero((word >= 0) & (context >= 0))
-        pair[known] = self.pairs.find(context[known] * self.words.size + word[known])
-        longer = np.full(len(tokens), -1)
-        longer[inner] = pair[inner - 1]
-        triple = np.full(len(tokens), -1)
-        known = np.flatnonzero((longer >= 0) & (pair >= 0))
-        place = pair[known] - self.first_pair.get(context[known]).astype(np.int64)
+        word = self.words.find(grams.keys[0])
+        context, last = (word[w] for w in grams.pairs)
+        pair, known = np.full(len(last), -1), np.flatnonzero((context >= 0) & (last >= 0))
+        pair[known] = self.pairs.find(context[known] * self.words.size + last[known])
+        p_pair = _level(self.probabilities[1], pair, _level(self.backoffs[0], context, 0) + _level(self.probabilities[0], last, self.unknown))
+        longer, shorter = (pair[p] for p in grams.triples)
+        triple, known = np.full(len(longer), -1), np.flatnonzero((longer >= 0) & (shorter >= 0))
+        place = shorter[known] - self.first_pair.get(context[grams.triples[1][known]]).astype(np.int64)
         triple[known] = self.triples.find(longer[known] * self.fan_out + place)
+        p_triple = _level(self.probabilities[2], triple, _level(self.backoffs[1], longer, 0) + p_pair[grams.triples[1]])
+        found = p_pair[grams.pair_of]
+        found[grams.inner] = p_triple[grams.triple_of]
+        return found
 
-        def level(values: np.ndarray, at: np.ndarray, missing: float) -> np.ndarray:
-            return np.where(at >= 0, np.r_[values, 0][at] / -STEPS, missing)
 
-        single = level(self.backoffs[0], context, 0) + level(self.probabilities[0], word, self.unknown)
-        double = np.where(pair >= 0, level(self.probabilities[1], pair, 0), single)
-        return np.where(triple >= 0, level(self.probabilities[2], triple, 0), double + level(self.backoffs[1], longer, 0))
+def _question(block: int, keys: np.ndarray, counts: np.ndarray, slices: int) -> pa.Table:
+    """A block's n-grams and their counts in it, one row for each slice of the keys."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order].astype(np.uint32)
+    number = ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(number, prepend=-1))
+    parts = ([x.tobytes() for x in np.split(values, starts[1:])][:len(starts)] for values in (keys, counts))
+    return pa.table({"slice": number[starts], "block": np.full(len(starts), block), **{
+        name: pa.array(part, pa.binary()) for name, part in zip(("keys", "counts"), parts)}})
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """For each row of questions about one slice, how often the n-grams occur in the training texts of all other blocks.
+
+    The counts are doubled; they are odd if any other block asks for the n-gram.
+    """
+    keys = np.concatenate([np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")])
+    counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in table.column("counts")]).astype(np.int64)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.r_[True, np.diff(keys[order]) > 0])
+    others, blocks = np.empty(len(keys), np.int64), np.diff(np.r_[starts, len(keys)])
+    others[order] = np.repeat(np.add.reduceat(counts[order], starts) * 2 + (blocks > 1), blocks)
+    ends = np.cumsum([len(k.as_buffer()) // 8 for k in table.column("keys")])
+    parts = np.split(others - counts * 2, ends[:-1])
+    return pa.table({"block": table.column("block"), "slice": table.column("slice"), "others": pa.array([p.tobytes() for p in parts], pa.binary())})
+
+
+def _others(keys: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The answers to the question about ``keys``, in their order: counts in other blocks, and whether any asked for them."""
+    found = np.empty(len(keys), np.int64)
+    parts = [np.frombuffer(c.as_buffer(), np.int64) for c in answers.sort_by("slice").column("others")]
+    found[np.argsort(keys)] = np.concatenate([np.empty(0, np.int64), *parts])
+    return found >> 1, (found & 1).astype(bool)
 
 
 def text_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -193,37 +237,25 @@ def text_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def ask(table: pa.Table) -> pa.Table:
         grams = Grams.of(table.column("text").combine_chunks())
-        counts, keys = grams.counts(table.column("training").to_numpy()), np.concatenate(grams.keys)
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        number = ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(np.r_[True, np.diff(number) > 0])
-        return pa.table({
-            "slice": pa.array(number[starts]), "block": pa.array(np.full(len(starts), table.column("block")[0].as_py())),
-            "keys": pa.array([part.tobytes() for part in np.split(keys, starts[1:])], pa.binary()),
-            "counts": pa.array([part.tobytes() for part in np.split(counts, starts[1:])], pa.binary())})
-
-    def answer(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")])
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in table.column("counts")])
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        sums = np.add.reduceat(counts[order].astype(np.int64), starts)
-        found = np.empty(len(keys), np.int64)
-        found[order] = np.repeat(sums, np.diff(np.r_[starts, len(keys)]))
-        ends = np.cumsum([len(k.as_buffer()) // 8 for k in table.column("keys")])
-        return pa.table({"block": table.column("block"), "slice": table.column("slice"),
-                         "counts": pa.array([part.tobytes() for part in np.split(found, ends[:-1])], pa.binary())})
+        counts = grams.counts(table.column("training").to_numpy())
+        return _question(table.column("block")[0].as_py(), np.concatenate(grams.keys[:2]), np.concatenate(counts[:2]), slices)
+
+    def ask_more(table: pa.Table, answers: pa.Table) -> pa.Table:
+        grams = Grams.of(table.column("text").combine_chunks())
+        _, shared = _others(np.concatenate(grams.keys[:2]), answers)
+        shared, counts = grams.shared_triples(shared[len(grams.keys[0]):]), grams.counts(table.column("training").to_numpy())[2]
+        return _question(table.column("block")[0].as_py(), grams.keys[2][shared], counts[shared], slices)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams.of(table.column("text").combine_chunks())
-        keys = np.concatenate(grams.keys)
-        counts = np.empty(len(keys), np.int64)
-        counts[np.argsort(keys)] = np.concatenate(
-            [np.frombuffer(c.as_buffer(), np.int64) for c in answers.sort_by("slice").column("counts")])
-        counts = np.split(counts, np.cumsum([len(k) for k in grams.keys])[:-1])
-        logs = Trie(grams, counts, total, vocabulary).logs(grams.keys[0], grams.tokens, grams.inner)
+        counts = grams.counts(table.column("training").to_numpy())
+        others, shared = _others(np.concatenate(grams.keys[:2]), answers.filter(pc.field("size") == 2))
+        words = len(grams.keys[0])
+        shared = grams.shared_triples(shared[words:])
+        counts[0] += others[:words]
+        counts[1] += others[words:]
+        counts[2][shared] += _others(grams.keys[2][shared], answers.filter(pc.field("size") == 3))[0]
+        logs = Trie(grams, counts, total, vocabulary).logs(grams)
         base = np.log10((counts[0] + 1) / (total + vocabulary + 1))
         return pa.table({
             "id": table.column("id"), "training": table.column("training"),
@@ -232,9 +264,11 @@ def text_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             "base_score": pa.array(np.add.reduceat(base[grams.tokens], grams.firsts)),
             "score": pa.array(np.add.reduceat(logs, grams.firsts))})
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
-    asked = dealt.groupBy("block").applyInArrow(ask, "slice long, block long, keys binary, counts binary")
-    answers = asked.groupBy("slice").applyInArrow(answer, "block long, slice long, counts binary")
-    return (dealt.groupBy("block").cogroup(answers.groupBy("block"))
+    question, reply = "slice long, block long, keys binary, counts binary", "block long, slice long, others binary"
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).groupBy("block")
+    first = dealt.applyInArrow(ask, question).groupBy("slice").applyInArrow(_answer, reply)
+    second = dealt.cogroup(first.groupBy("block")).applyInArrow(ask_more, question).groupBy("slice").applyInArrow(_answer, reply)
+    answers = first.withColumn("size", F.lit(2)).union(second.withColumn("size", F.lit(3)))
+    return (dealt.cogroup(answers.groupBy("block"))
             .applyInArrow(score, "id long, training boolean, n_tokens long, n_known long, base_score double, score double")
             .select("id", "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
