@@ -175,15 +175,27 @@ class Trie:
         return found
 
 
+def _columns_of_bytes(values: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes side by side, then their second ones ...: those that are all zero compress to nothing."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The rows of a column that :func:`_columns_of_bytes` wrote."""
+    return [np.ascontiguousarray(np.frombuffer(row.as_buffer(), np.uint8).reshape(8, -1).T).view(np.int64).ravel() for row in column]
+
+
 def _question(block: int, keys: np.ndarray, counts: np.ndarray, slices: int) -> pa.Table:
     """A block's n-grams and their counts in it, one row for each slice of the keys."""
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(np.uint32)
+    keys, counts = keys[order], counts[order]
     number = ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
     starts = np.flatnonzero(np.diff(number, prepend=-1))
-    parts = ([x.tobytes() for x in np.split(values, starts[1:])][:len(starts)] for values in (keys, counts))
-    return pa.table({"slice": number[starts], "block": np.full(len(starts), block), **{
-        name: pa.array(part, pa.binary()) for name, part in zip(("keys", "counts"), parts)}})
+    parts = list(zip(starts, [*starts[1:], len(keys)]))
+    # Neighbouring keys are closer to each other than to zero.
+    return pa.table({"slice": number[starts], "block": np.full(len(starts), block),
+                     "keys": pa.array([_columns_of_bytes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                     "counts": pa.array([_columns_of_bytes(counts[a:b]) for a, b in parts], pa.binary())})
 
 
 def _answer(table: pa.Table) -> pa.Table:
@@ -191,22 +203,22 @@ def _answer(table: pa.Table) -> pa.Table:
 
     The counts are doubled; they are odd if any other block asks for the n-gram.
     """
-    keys = np.concatenate([np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")])
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in table.column("counts")]).astype(np.int64)
+    parts = _numbers(table.column("keys"))
+    keys = np.concatenate([part.view(np.uint64).cumsum(dtype=np.uint64) for part in parts])
+    counts = np.concatenate(_numbers(table.column("counts")))
     order = np.argsort(keys)
     starts = np.flatnonzero(np.r_[True, np.diff(keys[order]) > 0])
     others, blocks = np.empty(len(keys), np.int64), np.diff(np.r_[starts, len(keys)])
     others[order] = np.repeat(np.add.reduceat(counts[order], starts) * 2 + (blocks > 1), blocks)
-    ends = np.cumsum([len(k.as_buffer()) // 8 for k in table.column("keys")])
-    parts = np.split(others - counts * 2, ends[:-1])
-    return pa.table({"block": table.column("block"), "slice": table.column("slice"), "others": pa.array([p.tobytes() for p in parts], pa.binary())})
+    others = np.split(others - counts * 2, np.cumsum([len(part) for part in parts])[:-1])
+    return pa.table({"block": table.column("block"), "slice": table.column("slice"),
+                     "others": pa.array([_columns_of_bytes(part) for part in others], pa.binary())})
 
 
 def _others(keys: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The answers to the question about ``keys``, in their order: counts in other blocks, and whether any asked for them."""
     found = np.empty(len(keys), np.int64)
-    parts = [np.frombuffer(c.as_buffer(), np.int64) for c in answers.sort_by("slice").column("others")]
-    found[np.argsort(keys)] = np.concatenate([np.empty(0, np.int64), *parts])
+    found[np.argsort(keys)] = np.concatenate([np.empty(0, np.int64), *_numbers(answers.sort_by("slice").column("others"))])
     return found >> 1, (found & 1).astype(bool)
 
 
