@@ -21,6 +21,8 @@ over all known words and one unknown word.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -124,6 +126,11 @@ class Grams:
         return np.flatnonzero(shared[self.triples[0]] & shared[self.triples[1]])
 
 
+def _grams(table: pa.Table) -> Grams:
+    """The n-grams of a block's compressed texts."""
+    return Grams.of(pa.array([zlib.decompress(t.as_buffer()) for t in table.column("text")], pa.large_binary()).cast(pa.large_string()))
+
+
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.minimum(np.round(-np.log10(probabilities) * STEPS), 2**16 - 1).astype(np.uint16)
 
@@ -198,14 +205,18 @@ def _question(block: int, keys: np.ndarray, counts: np.ndarray, slices: int) ->
                      "counts": pa.array([_columns_of_bytes(counts[a:b]) for a, b in parts], pa.binary())})
 
 
+def _asked(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of each row that :func:`_question` wrote, and the counts of all rows."""
+    return [part.view(np.uint64).cumsum(dtype=np.uint64) for part in _numbers(table.column("keys"))], np.concatenate(_numbers(table.column("counts")))
+
+
 def _answer(table: pa.Table) -> pa.Table:
     """For each row of questions about one slice, how often the n-grams occur in the training texts of all other blocks.
 
     The counts are doubled; they are odd if any other block asks for the n-gram.
     """
-    parts = _numbers(table.column("keys"))
-    keys = np.concatenate([part.view(np.uint64).cumsum(dtype=np.uint64) for part in parts])
-    counts = np.concatenate(_numbers(table.column("counts")))
+    parts, counts = _asked(table)
+    keys = np.concatenate(parts)
     order = np.argsort(keys)
     starts = np.flatnonzero(np.r_[True, np.diff(keys[order]) > 0])
     others, blocks = np.empty(len(keys), np.int64), np.diff(np.r_[starts, len(keys)])
@@ -235,31 +246,42 @@ def text_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     text = text_of(docs[text_col])
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(training, F.lit(False)).alias("training"), text.alias("text"))
 
-    def distinct(batches):
+    size, texts = rows.agg(F.sum(F.octet_length("text")), F.count_if("training")).first()
+    blocks, slices = (size or 0) // block_bytes + 1, (size or 0) // slice_bytes + 1
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, _ = _words(batch.column("text"))
             counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-            yield pa.RecordBatch.from_arrays([pa.array(_hashes(words).view(np.int64)), pa.array(counts)], ["word", "n"])
+            yield from _question(0, _hashes(words), counts, slices).to_batches()
 
-    size, texts = rows.agg(F.sum(F.octet_length("text")), F.count_if("training")).first()
-    known = (rows.where("training").select("text").mapInArrow(distinct, "word long, n long")
-             .groupBy("word").agg(F.sum("n").alias("n")).agg(F.count("*"), F.sum("n")).first())
-    vocabulary, total = known[0] + (texts > 0), (known[1] or 0) + texts
-    blocks, slices = (size or 0) // block_bytes + 1, (size or 0) // slice_bytes + 1
+    def tally(table: pa.Table) -> pa.Table:
+        keys, counts = _asked(table)
+        return pa.table({"words": [len(np.unique(np.concatenate(keys)))], "tokens": [int(counts.sum())]})
+
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [zlib.compress(t.as_buffer(), 1) for t in batch.column("text")]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+    question, reply = "slice long, block long, keys binary, counts binary", "block long, slice long, others binary"
+    known = (rows.where("training").select("text").mapInArrow(single, question).groupBy("slice")
+             .applyInArrow(tally, "words long, tokens long").agg(F.sum("words"), F.sum("tokens")).first())
+    vocabulary, total = (known[0] or 0) + (texts > 0), (known[1] or 0) + texts
 
     def ask(table: pa.Table) -> pa.Table:
-        grams = Grams.of(table.column("text").combine_chunks())
+        grams = _grams(table)
         counts = grams.counts(table.column("training").to_numpy())
         return _question(table.column("block")[0].as_py(), np.concatenate(grams.keys[:2]), np.concatenate(counts[:2]), slices)
 
     def ask_more(table: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = Grams.of(table.column("text").combine_chunks())
+        grams = _grams(table)
         _, shared = _others(np.concatenate(grams.keys[:2]), answers)
         shared, counts = grams.shared_triples(shared[len(grams.keys[0]):]), grams.counts(table.column("training").to_numpy())[2]
         return _question(table.column("block")[0].as_py(), grams.keys[2][shared], counts[shared], slices)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = Grams.of(table.column("text").combine_chunks())
+        grams = _grams(table)
         counts = grams.counts(table.column("training").to_numpy())
         others, shared = _others(np.concatenate(grams.keys[:2]), answers.filter(pc.field("size") == 2))
         words = len(grams.keys[0])
@@ -276,8 +298,8 @@ def text_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             "base_score": pa.array(np.add.reduceat(base[grams.tokens], grams.firsts)),
             "score": pa.array(np.add.reduceat(logs, grams.firsts))})
 
-    question, reply = "slice long, block long, keys binary, counts binary", "block long, slice long, others binary"
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).groupBy("block")
+    dealt = (rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+             .mapInArrow(compressed, "id long, training boolean, text binary, block long").groupBy("block"))
     first = dealt.applyInArrow(ask, question).groupBy("slice").applyInArrow(_answer, reply)
     second = dealt.cogroup(first.groupBy("block")).applyInArrow(ask_more, question).groupBy("slice").applyInArrow(_answer, reply)
     answers = first.withColumn("size", F.lit(2)).union(second.withColumn("size", F.lit(3)))
