@@ -251,7 +251,8 @@ def kmeans(features: DataFrame, column: str, key: str, k: int = 3, seed: int = 1
     elif init == "k-means++":
         starts = kmeans_pp_starts(points, k, seed, key)
     elif init == "k-means||":
-        starts = kmeans_parallel_starts(points, k, seed)
+        distinct = dict.fromkeys(map(tuple, kmeans_parallel_starts(points, k, seed)))
+        starts = kmeans_pp_starts(points, k, seed, key, [list(c) for c in distinct])
     else:
         raise ValueError("init must be 'k-means++' or 'k-means||'")
     iterations = 0

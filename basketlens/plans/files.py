@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import LINE_COLUMNS
+from basketlens.functions.columns import LINE_COLUMNS, RAW_COLUMNS
 from basketlens.operators import items as item_ops
 from basketlens.operators import profiling
 from basketlens.operators.cleaning import clean_lines
@@ -21,7 +21,8 @@ from basketlens.plans.stages import Stages
 from basketlens.session import new_dir
 from basketlens.sources import export_files as ex
 from basketlens.sources import tables
-from basketlens.sources.csv_io import LINE_TYPES, read_transactions, write_transactions
+from basketlens.sources.csv_io import LINE_TYPES, read_numbered_csv, read_transactions, typed_columns, write_transactions
+from basketlens.sources.csv_records import FILE, FIRST_LINE
 
 
 class ExportLoad:
@@ -112,3 +113,13 @@ def active_features(spark: SparkSession, data_dir: str) -> DataFrame:
     load = ExportLoad(spark, data_dir, "active_features")
     features = Stages(spark, data_dir, "active_features").base_with_items()
     return item_ops.active_features(features, load.cleaned())
+
+
+def monthly_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the CSV exports in the folders ``month=...`` below ``path``, with the line on which it begins.
+
+    Item texts may run over several lines.  All text is taken as written, so ``NA`` is a value.
+    """
+    lines = read_numbered_csv(spark, path)
+    return lines.select(F.regexp_extract(FILE, "/month=([^/]+)/", 1).alias("month"), F.col(FIRST_LINE).alias("first_line"),
+                        *typed_columns(RAW_COLUMNS, missing_tokens=None))

@@ -65,13 +65,20 @@ def feature_table(stages: Stages, feature_set: str) -> tuple[DataFrame, list[str
     return src.select(*out_cols, x.alias(FEATURES)), out_cols, scalars + names
 
 
+def complete_rows(table: DataFrame) -> DataFrame:
+    """The rows without a null feature; the others, such as customers without a cart, cannot be clustered."""
+    return table.where(F.forall(FEATURES, lambda v: v.isNotNull()))
+
+
 def segment(stages: Stages, feature_set: str, k: int = K, seed: int = SEED,
             init: str = "k-means++", max_iter: int = MAX_ITER) -> Segmentation:
-    """Cluster the customers of ``stages`` on one feature set."""
+    """Cluster the customers of ``stages`` on one feature set; those with a null feature get a null cluster."""
     table, out_cols, names = feature_table(stages, feature_set)
-    points = km.spread(table, CUSTOMER_ID)
+    every = km.spread(table, CUSTOMER_ID)
+    points = complete_rows(every)
     result = km.kmeans(points, FEATURES, CUSTOMER_ID, k=k, seed=seed, init=init, max_iter=max_iter)
-    labelled = km.assign(points, FEATURES, result).select(*out_cols, "cluster")
+    left_out = every.where(~F.forall(FEATURES, lambda v: v.isNotNull())).select(*out_cols, F.lit(None).cast("int").alias("cluster"))
+    labelled = km.assign(points, FEATURES, result).select(*out_cols, "cluster").union(left_out)
     return Segmentation(labelled, result, names)
 
 

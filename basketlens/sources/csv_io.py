@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import CLEANED_COLUMNS, CUSTOMER_ID
+from basketlens.sources.csv_records import FILE, FIRST_LINE, parsed, records
 
 # Text that means "missing" in exported CSV files: the default missing-value
 # markers of the pandas CSV reader, matched case-sensitively.
@@ -42,7 +43,7 @@ LINE_TYPES = {
     "sales": "double",
 }
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -86,9 +87,19 @@ def _typed(name: str, c: Column, kind: str) -> Column:
     return c.try_cast(kind).alias(name)
 
 
+def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every column of a header CSV as text, with the file and the line on which each record begins.
+
+    Large files are read in pieces by many tasks, though fields may hold line breaks.
+    """
+    header = spark.read.options(**_READ_OPTIONS).csv(path).columns
+    fields = {k: v for k, v in _READ_OPTIONS.items() if k not in ("header", "inferSchema", "encoding")}
+    return parsed(records(spark, path), header, fields)
+
+
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column of a header CSV as text, nothing inferred."""
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+    return read_numbered_csv(spark, path).drop(FILE, FIRST_LINE)
 
 
 def read_transactions(spark: SparkSession, path: str,
@@ -99,13 +110,15 @@ def read_transactions(spark: SparkSession, path: str,
     Known columns get their types (``LINE_TYPES``); other columns pass through
     as text.  Fields equal to a missing token become null before casting.
     """
-    types = types or LINE_TYPES
     raw = read_text_csv(spark, path)
-    cols = []
-    for name in raw.columns:
-        c = _null_tokens(F.col(f"`{name}`"), missing_tokens)
-        cols.append(_typed(name, c, types.get(name, "string")))
-    return raw.select(*cols)
+    return raw.select(*typed_columns(raw.columns, missing_tokens, types))
+
+
+def typed_columns(names: Sequence[str], missing_tokens: Sequence[str] | None = MISSING_TOKENS,
+                  types: dict[str, str] | None = None) -> list[Column]:
+    """The named text columns with the types of invoice lines."""
+    types = types or LINE_TYPES
+    return [_typed(name, _null_tokens(F.col(f"`{name}`"), missing_tokens), types.get(name, "string")) for name in names]
 
 
 def read_cleaned_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -122,21 +135,21 @@ def read_features(spark: SparkSession, path: str, key: str | None = None,
                   missing_tokens: Sequence[str] | None = None) -> DataFrame:
     """A per-customer table whose first column is the key.
 
-    The key is read as BIGINT (through DOUBLE, so ``12347.0`` loads) and every
-    other column as DOUBLE.
+    The key is read as BIGINT (through DECIMAL, so ``12347.0`` loads and no digit
+    is lost) and every other column as DOUBLE.
     """
     raw = read_text_csv(spark, path)
     first, rest = raw.columns[0], raw.columns[1:]
     key_col = _null_tokens(F.col(f"`{first}`"), missing_tokens)
     return raw.select(
-        key_col.try_cast("double").cast("long").alias(key or first),
+        key_col.try_cast("decimal(38,9)").try_cast("long").alias(key or first),
         *[_null_tokens(F.col(f"`{c}`"), missing_tokens).try_cast("double").alias(c) for c in rest],
     )
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a header CSV folder, replacing earlier output."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def write_transactions(lines: DataFrame, path: str) -> None:
