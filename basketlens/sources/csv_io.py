@@ -92,7 +92,8 @@ def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in pieces by many tasks, though fields may hold line breaks.
     """
-    header = spark.read.options(**_READ_OPTIONS).csv(path).columns
+    # Read file by file, the names of folders don't count as columns.
+    header = spark.read.options(**_READ_OPTIONS, recursiveFileLookup="true").csv(path).columns
     fields = {k: v for k, v in _READ_OPTIONS.items() if k not in ("header", "inferSchema", "encoding")}
     return parsed(records(spark, path), header, fields)
 
