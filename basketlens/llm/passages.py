@@ -1,6 +1,6 @@
 """Removing passages that repeat across documents, byte for byte.
 
-The anchor of a string of ``MIN_BYTES`` is the 16 bytes in it with the smallest
+The anchor of a string of ``MIN_BYTES`` is the 24 bytes in it with the smallest
 hash, so equal strings have equal anchors.  Anchors that stand in several
 documents are found first.  Then the strings of each such anchor are brought
 together; neighbours overlap, so they travel as one passage.
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from basketlens.llm.texts import stored, text_of
 
 MIN_BYTES = 50
-_ANCHOR = 16
+#: Shorter anchors are fewer, but more of them stand in texts that share no passage.
+_ANCHOR = 24
 #: Of the bytes of a string around its anchor, half at least stand on one side.
 _SIDE = (MIN_BYTES - _ANCHOR) // 2
 #: How many anchors fit into a string.
@@ -62,7 +63,8 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     word = np.frombuffer(text, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         word = word[:-step] | word[step:] << np.uint64(8 * step)
-    mixed = word[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ word[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = word[:-16] * np.uint64(0x9E3779B97F4A7C15) ^ word[8:-8] * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x94D049BB133111EB) ^ word[16:]
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
     # The place in the low bits settles ties: the first of equal hashes wins in every text.
@@ -205,7 +207,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     share.  An empty table gives an empty result.
     """
     text = text_of(docs[text_col])
-    rows = docs.select(docs[id_col].cast("long").alias("doc"), F.coalesce(docs[id_col].cast("long"), F.lit(_LAST_ID)).alias("id"),
+    rows = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(_LAST_ID)).alias("id"),
                        F.xxhash64(text).alias("digest"), text.cast("binary").alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +246,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 removed.append(len(text) - len(kept[-1]))
                 count.append(runs)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(kept, pa.binary()), pa.array(np.add([*map(len, kept)], removed).astype(np.int64)),
+                [batch.column("id"), pa.array(kept, pa.binary()), pa.array(np.add([*map(len, kept)], removed).astype(np.int64)),
                  pa.array(removed, pa.int64()), pa.array(count, pa.int64())], ["id", "text", "n_bytes", "n_removed", "n_spans"])
 
     texts = rows.select("id", "digest", F.sha2("text", 256).alias("sha"), F.octet_length("text").cast("long").alias("end"))
@@ -256,10 +258,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
               .mapInArrow(_shared_anchors, "anchor long, digest long")
               .groupBy("digest").agg(F.collect_set("anchor").alias("anchors")))
     searched = stored(shared.join(firsts, "digest").select(F.col("first").alias("id"), "digest", "anchors"))
-    spans = stored(rows.join(searched, ["id", "digest"]).select("id", "digest", "text", "anchors")
+    # Both joins take the same columns of the texts, so Spark shuffles these once.
+    spans = (rows.join(searched, ["id", "digest"])
                    .mapInArrow(bring, "anchor long, id long, digest long, at long, place long, passage binary")
                    .repartition("anchor").sortWithinPartitions("anchor")
                    .mapInArrow(_repeats, "id long, digest long, start long, end long").union(copies)
                    .groupBy("id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    return (rows.join(spans, ["id", "digest"], "left").select("doc", "text", "spans")
+    return (rows.join(spans, ["id", "digest"], "left").select(F.nullif("id", F.lit(_LAST_ID)).alias("id"), "text", "spans")
             .mapInArrow(cut, "id long, text binary, n_bytes long, n_removed long, n_spans long"))
