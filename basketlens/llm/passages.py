@@ -161,16 +161,16 @@ def _sides(passage: bytes, place: int) -> list[tuple[bool, bytes]]:
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of the rows' documents that stand in a document with a smaller id; rows come sorted by anchor."""
-    def search(passages: dict[bytes, list]) -> pa.RecordBatch:
-        least = smallest_owners(list(passages), np.array([min(r[0] for r in rows) for rows in passages.values()], np.int64))
-        out = []
-        for rows, first in zip(passages.values(), least):
-            for owner, digest, at in rows:
-                if len(starts := np.flatnonzero(first < owner)):
-                    out += [(owner, digest, at + a, at + b) for a, b in zip(*_spans(starts, MIN_BYTES))]
-        columns = zip(*out) if out else ([],) * 4
+    def spans(found: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*found) if found else ([],) * 4
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "digest", "start", "end"])
 
+    def search(passages: dict[bytes, list]) -> list[tuple]:
+        least = smallest_owners(list(passages), np.array([rows[0][0] for rows in passages.values()], np.int64))
+        return [(owner, digest, at + a, at + b) for rows, first in zip(passages.values(), least)
+                if len(starts := np.flatnonzero(first < rows[0][0]))
+                for a, b in zip(*_spans(starts, MIN_BYTES)) for owner, digest, at in rows]
+
     def groups() -> Iterator[dict[tuple[bytes, int], list]]:
         """For each anchor, the places of each of its passages."""
         group, last = {}, None
@@ -182,19 +182,26 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 group.setdefault((passage, place), []).append((owner, digest, at))
         yield group
 
-    passages, size = {}, 0
+    passages, size, found = {}, 0, []
     for group in groups():
         sides = Counter(side for key in group for side in _sides(*key))
         for (passage, place), rows in group.items():
-            # A passage that stands once, between bytes of its own on both sides, repeats nothing.
-            if len(rows) > 1 or any(sides[side] > 1 for side in _sides(passage, place)):
-                passages[passage] = rows
+            # All but the first document with a passage lose all of it.
+            first = min(owner for owner, _, _ in rows)
+            found += [(owner, digest, at, at + len(passage)) for owner, digest, at in rows if owner > first]
+            # The first one can only share parts of it with passages that have the same bytes beside the anchor.
+            if any(sides[side] > 1 for side in _sides(passage, place)):
+                passages[passage] = [row for row in rows if row[0] == first]
                 size += len(passage)
         if size > _CHUNK_BYTES:
-            yield search(passages)
+            found += search(passages)
             passages, size = {}, 0
+        if len(found) > _CHUNK_BYTES:
+            yield spans(found)
+            found = []
     if passages:
-        yield search(passages)
+        found += search(passages)
+    yield spans(found)
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
