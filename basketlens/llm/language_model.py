@@ -36,7 +36,7 @@ from basketlens.llm.elias_fano import EliasFano
 from basketlens.llm.texts import text_of
 
 #: Text in a block, which takes some 40 times as much memory.  With larger blocks, common n-grams are sent less often.
-BLOCK_BYTES = 5_000_000
+BLOCK_BYTES = 6_500_000
 #: Text for each slice of the keys; a slice gets about one n-gram for four bytes.  For very large corpora, raise both.
 SLICE_BYTES = 10_000_000
 #: Weight of the shorter context's probability, in occurrences, for pairs and triples.
