@@ -12,7 +12,6 @@ batch order gives the same result.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,32 +149,62 @@ def signature_items(counts: DataFrame) -> DataFrame:
                     (share / (F.col("item_lines") / F.lit(total))).alias("lift")))
 
 
+def cheapest_assignment(costs: list[list[int]]) -> list[int]:
+    """The column of each row, all different, with the least total cost; there are at least as many columns as rows.
+
+    The Hungarian method: rows are added one at a time, each along the cheapest chain of reassignments.
+    """
+    columns = range(len(costs[0])) if costs else ()
+    row_price, column_price = [0] * len(costs), [0] * len(columns)
+    owner: list[int | None] = [None] * len(columns)
+    for new in range(len(costs)):
+        slack: list[int | None] = [None] * len(columns)
+        came_from: list[int | None] = [None] * len(columns)
+        row, last, done = new, None, set()
+        while True:
+            for j in columns:
+                if j not in done:
+                    extra = costs[row][j] - row_price[row] - column_price[j]
+                    if slack[j] is None or extra < slack[j]:
+                        slack[j], came_from[j] = extra, last
+            nearest = min((j for j in columns if j not in done), key=lambda j: slack[j])
+            step = slack[nearest]
+            row_price[new] += step
+            for j in columns:
+                if j in done:
+                    row_price[owner[j]] += step
+                    column_price[j] -= step
+                else:
+                    slack[j] -= step
+            done.add(nearest)
+            last = nearest
+            if owner[nearest] is None:
+                break
+            row = owner[nearest]
+        while last is not None:  # hand each column of the chain on
+            before = came_from[last]
+            owner[last] = new if before is None else owner[before]
+            last = before
+    found = {row: j for j, row in enumerate(owner) if row is not None}
+    return [found[i] for i in range(len(costs))]
+
+
 def match_clusters(clusters: Iterable[int], segments: Iterable[int],
                    shared: Mapping[tuple[int, int], int]) -> dict[int, int]:
     """Pair clusters one to one with earlier segments so that most customers keep theirs.
 
     ``shared`` counts the customers of each (cluster, segment).  As many pairs as
     possible are made; among equally good pairings the lowest cluster gets the
-    lowest segment, then the next.  Tries every set of used segments, so it suits
-    the few segments of a segmentation.
+    lowest segment, then the next.
     """
     clusters, segments = sorted(clusters), sorted(segments)
-
-    @cache
-    def best(i: int, used: int) -> tuple[int, int, tuple[int | None, ...]]:
-        if i == len(clusters):
-            return 0, 0, ()
-        pairs, kept, rest = best(i + 1, used)
-        found = pairs, kept, (None, *rest)
-        for j in reversed(range(len(segments))):  # the last of equals wins: the lowest segment
-            if not used >> j & 1:
-                pairs, kept, rest = best(i + 1, used | 1 << j)
-                option = pairs + 1, kept + shared.get((clusters[i], segments[j]), 0), (segments[j], *rest)
-                if option[:2] >= found[:2]:
-                    found = option
-        return found
-
-    return {c: s for c, s in zip(clusters, best(0, 0)[2]) if s is not None}
+    places: list[int | None] = [*segments, *[None] * (len(clusters) - len(segments))]
+    # One digit for each cluster, the lowest first, ranks equally good pairings; customers count above all digits.
+    digit = [len(places) ** (len(clusters) - 1 - i) for i in range(len(clusters))]
+    customer = len(places) ** len(clusters)
+    costs = [[min(j, len(segments)) * digit[i] - shared.get((c, s), 0) * customer for j, s in enumerate(places)]
+             for i, c in enumerate(clusters)]
+    return {c: places[j] for c, j in zip(clusters, cheapest_assignment(costs)) if places[j] is not None}
 
 
 def segment_names(catalog: DataFrame, labels: DataFrame) -> list[tuple[str, str | None, int, int]]:

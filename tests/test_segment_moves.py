@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime
 from itertools import permutations
+from time import perf_counter
 
 from basketlens.operators import labels as lab
 
@@ -21,6 +22,15 @@ def test_matching_is_the_best_of_all_pairings():
         assert lab.match_clusters(clusters, segments, shared) == {c: s for c, s in enumerate(best) if s is not None}
 
 
+def test_many_segments_are_matched_in_no_time():
+    draw = random.Random(9)
+    wanted = dict(zip(range(50), draw.sample(range(60), 50)))
+    shared = {(c, s): 500 if wanted[c] == s else draw.randint(0, 9) for c in range(50) for s in range(60)}
+    start = perf_counter()
+    assert lab.match_clusters(range(50), range(60), shared) == wanted
+    assert perf_counter() - start < 5
+
+
 def test_customers_are_followed_over_runs(spark):
     day = lambda n: datetime(2026, 1, n)
     catalog = spark.createDataFrame([("r1", "items", day(1)), ("r2", "items", day(2)), ("r3", "items", day(3)), ("x", "other", day(2))],
