@@ -72,6 +72,10 @@ _READ_OPTIONS = {
 }
 
 
+#: The largest file that one task should read, in bytes.
+LARGE_FILE = 128 * 2**20
+
+
 def _null_tokens(c: Column, tokens: Sequence[str] | None) -> Column:
     if not tokens:
         return c
@@ -98,9 +102,16 @@ def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
     return parsed(records(spark, path), header, fields)
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a header CSV as text, nothing inferred."""
-    return read_numbered_csv(spark, path).drop(FILE, FIRST_LINE)
+def read_text_csv(spark: SparkSession, path: str, large_file: int = LARGE_FILE) -> DataFrame:
+    """Every column of a header CSV as text, nothing inferred.
+
+    Spark reads a file whose fields may hold line breaks in one task.  That is fastest for many
+    small files; with a file beyond ``large_file`` bytes, all are read in pieces instead.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    if (files.agg(F.max("length")).first()[0] or 0) > large_file:
+        return read_numbered_csv(spark, path).drop(FILE, FIRST_LINE)
+    return spark.read.options(**_READ_OPTIONS).csv(path)
 
 
 def read_transactions(spark: SparkSession, path: str,

@@ -8,7 +8,7 @@ import io
 import pytest
 
 from basketlens.sources import csv_records
-from basketlens.sources.csv_io import read_features, read_numbered_csv
+from basketlens.sources.csv_io import read_features, read_numbered_csv, read_text_csv
 
 TEXT = 'a,b,c\n1,"x\ny ""q"" \r\n\n z",\n2,,""\n"3","\n",é\r\n4,plain,"k,l"\n"5","many\n\n\n\n\n\nlines ""\n""",end\n'
 
@@ -49,6 +49,12 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, pieces):
     assert found.rdd.getNumPartitions() > 10 and found.count() == 20_001
 
 
+def test_small_and_large_files_give_the_same_rows(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(TEXT.replace("é\r\n", "é\n").encode())  # line ends of one kind
+    small, large = (sorted(map(str, read_text_csv(spark, str(tmp_path), large_file=size).collect())) for size in (10**6, 10))
+    assert small == large and len(small) == 5
+
+
 def test_other_headers_stop_the_job(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n1,2\n")
