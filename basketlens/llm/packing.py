@@ -16,9 +16,11 @@ run, each with a plan of its own, so that the sequences keep the order.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -170,8 +172,9 @@ def pack_in_order(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     """``pack`` for documents that have a ``position`` from 0 to 1 in the training run; null counts as 0.
 
     The run is cut into equal stretches of about ``stretch`` sequences.  A sequence
-    has documents of one stretch only, and sequences are numbered by stretch and
-    inside it by the mean position of their tokens.
+    has documents of one stretch only, and sequences are numbered without gaps by stretch
+    and inside it by the mean position of their tokens.  Repeated rows are packed each time;
+    an empty table gives an empty result.
     """
     position = F.coalesce(docs[position_col].cast("double"), F.lit(0.0))
     keyed = docs.select(F.struct(docs[id_col].alias("id"), position.alias("position")).alias("key"),
@@ -196,8 +199,15 @@ def pack_in_order(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     filled = stored(cut.select(number.cast("long").alias("stretch"), "id.*", *names).groupBy("stretch").applyInArrow(
         fill, f"stretch bigint, id {docs.schema[id_col].dataType.simpleString()}, "
         + ", ".join(f"{n} bigint" for n in [*names, "sequence", "offset"])))
-    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)  # over one short row for each stretch
-    base = (filled.groupBy("stretch").agg((F.max("sequence") + 1).alias("n"))
-            .select("stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")))
-    return (filled.join(F.broadcast(base), "stretch")
+    # Stretches are numbered in regions, about as many as each has stretches, so that no task or table has a row for each.
+    regions = math.isqrt(stretches)
+    sizes = filled.groupBy("stretch").agg((F.max("sequence") + 1).alias("n")).withColumn(
+        "region", F.floor(F.col("stretch") * regions / stretches))
+    totals = sorted(sizes.groupBy("region").agg(F.sum("n")).collect())
+    ends = accumulate(n for _, n in totals)
+    starts = docs.sparkSession.createDataFrame([(r, end - n) for (r, n), end in zip(totals, ends)], "region long, start long")
+    earlier = Window.partitionBy("region").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    base = sizes.join(starts, "region").select(
+        "stretch", (F.col("start") + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("base"))
+    return (filled.join(base, "stretch")
             .select("id", *names, (F.col("base") + F.col("sequence")).alias("sequence_id"), "offset"))
