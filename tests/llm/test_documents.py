@@ -172,6 +172,20 @@ def test_sequences_follow_the_mix(spark):
     assert shares == pytest.approx([0.16, 0.39, 0.61, 0.84], abs=0.08)
 
 
+def test_packing_in_many_stretches(spark, empty):
+    made = [(i, f"made up text {i} " * (i % 40), None if i % 9 == 0 else i / 500) for i in range(500)]
+    table = spark.createDataFrame(made + made[:20], "doc_id long, text string, position double")
+    path = tokens.tokenizer_path("byte_bpe_50k.json")
+    packed = packing.pack_in_order(table, path, size=64, stretch=2)
+    assert "SinglePartition" not in packed._jdf.queryExecution().toString()
+    found = packed.toPandas().sort_values(["sequence_id", "offset"])
+    assert sorted(set(found.sequence_id)) == list(range(found.sequence_id.max() + 1)) and found.sequence_id.max() > 400
+    assert (found.groupby("sequence_id").length.cumsum() - found.length == found.offset).all()
+    assert found.groupby("sequence_id").length.sum().max() <= 64
+    assert found[found.start == 0].doc_tokens.sum() == found.length.sum() and (found.start == 0).sum() == 520
+    assert packing.pack_in_order(empty.withColumn("position", F.lit(0.5)), path).count() == 0
+
+
 def test_pipeline_packs_in_order_of_training(spark):
     made = [(i, f"{i} " + "some made-up words " * 900, "abc"[i % 3], "x", i) for i in range(60)]
     mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(made, SCHEMA), "")
@@ -213,6 +227,24 @@ def test_short_notices_are_found_wherever_they_stand(spark):
     assert found.where("license = 'MIT' and containment = 1").count() == 3000
 
 
+def test_full_license_texts(spark):
+    texts = licenses.license_texts()
+    names = sorted(texts)
+    filler = " ".join(f"invented{i}" for i in range(517))
+
+    def changed(text):  # every 30th word is another one, so about one shingle in eight differs
+        return " ".join("other" if i % 30 == 7 else w for i, w in enumerate(text.split()))
+
+    made = [(name, text.upper()) for name, text in texts.items()]
+    made += [(name, f"{filler} {changed(text)} {filler}") for name, text in texts.items()]
+    made += [("GFDL-1.2 GFDL-1.3", texts["GFDL-1.2"] + texts["GFDL-1.3"]), ("GPL-2.0 MIT", "SPDX-License-Identifier: MIT " + texts["GPL-2.0"]),
+             ("", texts["Apache-2.0"][1500:6000]), ("LGPL-2.0", "GNU Lesser General Public License version 2.0"), ("", filler)]
+    table = spark.createDataFrame([(i, text, None, None, None) for i, (_, text) in enumerate(made)], SCHEMA)
+    found = licenses.license_matches(table).toPandas()
+    assert [" ".join(sorted(found.license[found.id == i])) for i in range(len(made))] == [wanted for wanted, _ in made]
+    assert found.full_text[found.id < 2 * len(names)].all() and (found.first_word[found.id < len(names)] == 0).all()
+
+
 def test_licenses_in_their_usual_wordings(spark):
     gnu = ("This program is free software{}you can redistribute it and/or modify it under the terms of the GNU {} License as "
            "published by the Free Software Foundation{} version {} of the License, or (at your option) any later version.")
