@@ -199,12 +199,16 @@ def test_vector_search(spark):
     rng = np.random.default_rng(2)
     made = [(i, [float(x) for x in rng.integers(-3, 4, 4) / 4]) for i in range(400)]
     odd = [(400, None), (401, [1.0, None, 1.0, 1.0]), (402, [float("nan")] * 4), (None, [1.0] * 4), (403, [0.0] * 4), (404, [1.0])]
-    table = spark.createDataFrame(made + odd, "vec_id long, embedding array<double>")
-    found = vector_search.nearest(table, table.where("vec_id % 31 = 0")).collect()
+    table = (spark.createDataFrame(made + odd + made[:40], "vec_id long, embedding array<double>")
+             .selectExpr("*", "'x' AS block", "'x' AS floor", "'x' AS id"))
     vectors = {i: np.floor(256 * np.array(v)).astype(int) for i, v in [*made, odd[4]]}
-    for q in (i for i in vectors if i % 31 == 0):
-        best = sorted((-int(vectors[i] @ vectors[q]), i) for i in vectors if i != q)[:5]
-        assert [(-r["score"], r["id"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == best
+    for blocks in ({}, {"block_vectors": 60, "block_queries": 5}, {"block_vectors": 2}):
+        found = vector_search.nearest(table, table.where("vec_id % 31 = 0"), **blocks).collect()
+        for q in (i for i in vectors if i % 31 == 0):
+            best = sorted((-int(vectors[i] @ vectors[q]), i) for i in vectors if i != q)[:5]
+            assert [(-r["score"], r["id"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == best
+    nothing = table.where("false")
+    assert vector_search.nearest(nothing, nothing).count() == vector_search.nearest(table, nothing).count() == 0
 
 
 def test_shared_lines(docs, rows, spark, empty):
