@@ -201,6 +201,9 @@ def _latest_run_sql(feature_set: str) -> str:
             f"ORDER BY started_at DESC, run_id DESC LIMIT 1)")
 
 
+LATEST_BASE_ITEMS_LABELS_SQL = f"SELECT customer_id, cluster FROM ({_CURRENT_SQL}) WHERE run_id = {_latest_run_sql('base_items')}"
+
+
 LABEL_LINES_WITH_RUNS_SQL = f"""
 SELECT c.*, t.cluster AS threshold_cluster, p.cluster AS pca_cluster
 FROM ({CLEANED_LINES_SQL}) c

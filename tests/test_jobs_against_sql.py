@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketlens.plans import customers, features, lines, runs
+from basketlens.plans import customers, features, insights, lines, runs
 
 from helpers import close, duck, rows, sql_rows
 
@@ -48,6 +48,7 @@ JOBS = [
     (runs.unlabelled_active_customers, runs.UNLABELLED_ACTIVE_CUSTOMERS_SQL),
     (runs.label_lines_with_runs, runs.LABEL_LINES_WITH_RUNS_SQL),
     (runs.segment_signature_items, runs.SEGMENT_SIGNATURE_ITEMS_SQL),
+    (insights.customer_offers, insights.CUSTOMER_OFFERS_SQL),
 ]
 
 # Means of doubles are summed in a different order by the two engines.
