@@ -10,30 +10,21 @@ watermark, because every aggregate must count every line.
   the file sink, whose commit log makes appends exactly-once.
 * :func:`start_country_counts` and :func:`start_item_popularity` keep counts
   in Spark's state store (a streaming ``groupBy().count()`` in update mode)
-  and upsert the changed keys into a versioned table.
-* :func:`start_customer_base` keeps carts ``(customer, invoice)`` and item
-  counts ``(customer, code)`` as versioned tables, adds each batch into them,
-  and recomputes the base rows of the customers the batch touched.
+  and write the changed keys of each batch.
+* :func:`start_customer_base` writes each batch's sums for carts ``(customer, invoice)``
+  and items ``(customer, code)``; :func:`customer_base` adds them up to the base table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.functions.columns import (
-    BASE_MEASURES,
-    COUNTRY,
-    CUSTOMER_ID,
-    INVOICE_NO,
-    STOCK_CODE,
-    exact_sales,
-)
+from basketlens.functions.columns import COUNTRY, CUSTOMER_ID, INVOICE_NO, STOCK_CODE
 from basketlens.operators.cleaning import clean_lines
-from basketlens.operators.customers import customer_cart_measures, customer_item_measures
-from basketlens.sources.versioned import VersionedTable
-from basketlens.streaming.sinks import VersionedUpsert, add_counts, replace_rows
+from basketlens.operators.customers import base_table_from, cart_sums, item_line_counts
+from basketlens.streaming.sinks import LatestRows, Sums
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -49,22 +40,21 @@ def start_clean_lines(raw_stream: DataFrame, table_path: str, checkpoint: str,
                   .outputMode("append"), trigger)
 
 
-def _count_stream(stream: DataFrame, key: str, table: VersionedTable, checkpoint: str,
+def _count_stream(stream: DataFrame, key: str, table: LatestRows, checkpoint: str,
                   trigger: dict | None) -> StreamingQuery:
     counts = (stream.filter(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias("n_lines")))
-    sink = VersionedUpsert(table, [key])
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sink)
+    return _start(counts.writeStream.outputMode("update").foreachBatch(table)
                   .option("checkpointLocation", checkpoint), trigger)
 
 
-def start_country_counts(raw_stream: DataFrame, table: VersionedTable, checkpoint: str,
+def start_country_counts(raw_stream: DataFrame, table: LatestRows, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Raw lines per non-null country, kept current per batch."""
     return _count_stream(raw_stream.select(COUNTRY), COUNTRY, table, checkpoint, trigger)
 
 
-def start_item_popularity(raw_stream: DataFrame, table: VersionedTable, checkpoint: str,
+def start_item_popularity(raw_stream: DataFrame, table: LatestRows, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Cleaned lines per non-null stock code, kept current per batch."""
     cleaned = clean_lines(raw_stream).select(STOCK_CODE)
@@ -72,50 +62,31 @@ def start_item_popularity(raw_stream: DataFrame, table: VersionedTable, checkpoi
 
 
 class CustomerBaseSink:
-    """``foreachBatch`` sink maintaining carts, item counts and the base table.
+    """``foreachBatch`` sink for what the base table is made of: carts and item counts."""
 
-    All three tables are versioned by batch id, so a replayed batch rebuilds
-    the same versions from the ones before it.
-    """
-
-    def __init__(self, carts: VersionedTable, items: VersionedTable, base: VersionedTable):
-        self.carts, self.items, self.base = carts, items, base
+    def __init__(self, spark: SparkSession, folder: str):
+        self.carts = Sums(spark, f"{folder}/carts", [CUSTOMER_ID, INVOICE_NO])
+        self.items = Sums(spark, f"{folder}/items", [CUSTOMER_ID, STOCK_CODE])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = clean_lines(batch).select(CUSTOMER_ID, INVOICE_NO, STOCK_CODE,
-                                          exact_sales().alias("_s")).persist()
+        lines = clean_lines(batch).persist()
         try:
-            self._apply(lines, batch_id)
+            # Sums of sums have the most digits, so all files get them.
+            self.carts(cart_sums(lines).withColumn("_cart_sum", F.col("_cart_sum").cast("decimal(38,3)")), batch_id)
+            self.items(item_line_counts(lines, keep_null_codes=True), batch_id)
         finally:
             lines.unpersist()
 
-    def _apply(self, lines: DataFrame, batch_id: int) -> None:
-        new_carts = (lines.groupBy(CUSTOMER_ID, INVOICE_NO)
-                     .agg(F.sum("_s").cast("decimal(38,3)").alias("_cart_sum"),
-                          F.count("_s").alias("_n_sales")))
-        new_items = lines.groupBy(CUSTOMER_ID, STOCK_CODE).agg(F.count(F.lit(1)).alias("n_lines"))
-        carts = self.carts.commit(add_counts(self.carts.before(batch_id), new_carts,
-                                             [CUSTOMER_ID, INVOICE_NO], ["_cart_sum", "_n_sales"]),
-                                  batch_id)
-        items = self.items.commit(add_counts(self.items.before(batch_id), new_items,
-                                             [CUSTOMER_ID, STOCK_CODE], ["n_lines"]), batch_id)
-        touched = lines.select(CUSTOMER_ID).distinct()
-        cart_m = customer_cart_measures(carts.join(touched, CUSTOMER_ID, "left_semi"))
-        item_m = customer_item_measures(items.join(touched, CUSTOMER_ID, "left_semi"))
-        rows = cart_m.join(item_m, CUSTOMER_ID, "left").select(CUSTOMER_ID, *BASE_MEASURES)
-        self.base.commit(replace_rows(self.base.before(batch_id), rows, [CUSTOMER_ID]), batch_id)
+
+def customer_base(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The base table of every customer seen so far; None before the first batch."""
+    sink = CustomerBaseSink(spark, folder)
+    carts, items = sink.carts.current(), sink.items.current()
+    return None if carts is None or items is None else base_table_from(carts, items)
 
 
 def start_customer_base(raw_stream: DataFrame, folder: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep the base table of every customer seen so far current, per batch.
-
-    ``folder`` holds the three versioned tables ``carts``, ``items`` and
-    ``base``; read the result with ``VersionedTable(spark, folder + '/base')``.
-    """
-    spark = raw_stream.sparkSession
-    sink = CustomerBaseSink(VersionedTable(spark, f"{folder}/carts"),
-                            VersionedTable(spark, f"{folder}/items"),
-                            VersionedTable(spark, f"{folder}/base"))
-    return _start(raw_stream.writeStream.foreachBatch(sink)
+    """Keep in ``folder`` what :func:`customer_base` needs, current per batch."""
+    return _start(raw_stream.writeStream.foreachBatch(CustomerBaseSink(raw_stream.sparkSession, folder))
                   .option("checkpointLocation", checkpoint), trigger)

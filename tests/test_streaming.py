@@ -12,10 +12,10 @@ from basketlens.operators import items, labels, profiling
 from basketlens.operators.cleaning import clean_lines
 from basketlens.operators.customers import base_table
 from basketlens.sources import export_files as ex
-from basketlens.sources.versioned import VersionedTable
 from basketlens.streaming import files as stream_files
 from basketlens.streaming import labels as stream_labels
 from basketlens.streaming import lines as stream_lines
+from basketlens.streaming.sinks import LatestRows, Sums
 
 from helpers import rows
 
@@ -47,7 +47,7 @@ def test_clean_lines_stream(spark, tiny, folder):
 
 def test_count_streams(spark, tiny, folder):
     raw = spark.read.parquet(f"{tiny}/invoice_lines.parquet")
-    countries = VersionedTable(spark, f"{folder}/countries")
+    countries = LatestRows(spark, f"{folder}/countries", ["country"], snapshot_batches=3)
     _legs(spark, raw, "loaded_at", folder,
           lambda s: stream_lines.start_country_counts(s, countries, f"{folder}/ckpt"))
     assert rows(countries.current()) == rows(profiling.country_line_counts(raw))
@@ -55,7 +55,7 @@ def test_count_streams(spark, tiny, folder):
 
 def test_item_popularity_stream(spark, odd, folder):
     raw = spark.read.parquet(f"{odd}/invoice_lines.parquet")
-    table = VersionedTable(spark, f"{folder}/items")
+    table = LatestRows(spark, f"{folder}/items", ["stock_code"])
     _legs(spark, raw, "loaded_at", folder,
           lambda s: stream_lines.start_item_popularity(s, table, f"{folder}/ckpt"))
     assert rows(table.current()) == rows(items.item_popularity(clean_lines(raw)))
@@ -65,13 +65,25 @@ def test_customer_base_stream(spark, odd, folder):
     raw = spark.read.parquet(f"{odd}/invoice_lines.parquet")
     _legs(spark, raw, "loaded_at", folder,
           lambda s: stream_lines.start_customer_base(s, f"{folder}/state", f"{folder}/ckpt"))
-    got = VersionedTable(spark, f"{folder}/state/base").current()
+    got = stream_lines.customer_base(spark, f"{folder}/state")
     assert rows(got) == rows(base_table(clean_lines(raw)))
 
 
+def test_batches_write_only_their_changes_and_may_run_again(spark, folder):
+    table = Sums(spark, folder, ["key"], snapshot_batches=3)
+    assert table.current() is None
+    batches = [[("a", i), (None, 1), (f"only {i}", 2)] for i in range(8)]
+    for i, batch in enumerate(batches):
+        for _ in range(1 + i % 2):  # every other batch runs again, one of them with a snapshot
+            table(spark.createDataFrame(batch, "key string, n long"), i)
+        assert spark.read.parquet(table.changes.version_path(i)).count() == 3
+    assert table.snapshots.versions() == [2, 5]
+    assert {r["key"]: r["n"] for r in table.current().collect()} == {"a": 28, None: 8, **{f"only {i}": 2 for i in range(8)}}
+
+
 def test_label_stream(spark, odd, folder):
     runs = spark.read.parquet(f"{odd}/segment_runs.parquet")
-    table = VersionedTable(spark, f"{folder}/labels")
+    table = LatestRows(spark, f"{folder}/labels", ["run_id", "customer_id"], snapshot_batches=2)
     _legs(spark, runs, "assigned_at", folder,
           lambda s: stream_labels.start_label_merge(s, table, f"{folder}/ckpt"))
     assert rows(table.current()) == rows(labels.latest_labels(runs))
