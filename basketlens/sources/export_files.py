@@ -37,9 +37,11 @@ EXPORT_COLUMNS = (
 )
 LOADED_COLUMNS = ("file_name", "line_no") + tuple(c for _, c in EXPORT_COLUMNS)
 
-# One field after a comma: a quoted field (doubled quotes inside) or an
-# unquoted field, in which quotes are text and come in pairs.
-_FIELD = r'("(?:[^"]++|"")*+"|(?:[^,"]++(?:"[^,"]*+"[^,"]*+)*+)?+)'
+# One field after a comma: a quoted part (doubled quotes inside), text in which
+# quotes are literal and come in pairs, or the one followed by the other.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_TEXT = r'[^,"]++(?:"[^,"]*+"[^,"]*+)*+'
+_FIELD = rf"((?:{_QUOTED})?+(?:{_TEXT})?+)"
 _WELL_FORMED = rf"^(?:,{_FIELD})+$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
@@ -60,8 +62,10 @@ def split_fields(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit("," + _FIELD), 1)
 
     def unquote(f: Column) -> Column:
-        inner = F.substring(f, 2, F.greatest(F.length(f) - 2, F.lit(0)))
-        return F.when(f.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+        quoted = F.regexp_extract(f, f"^{_QUOTED}", 0)
+        inner = F.substring(quoted, 2, F.greatest(F.length(quoted) - 2, F.lit(0)))
+        rest = F.substring(f, F.length(quoted) + 1, F.length(f))
+        return F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(f)
 
     return F.transform(raw, unquote)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import re
 
@@ -101,14 +102,14 @@ def _split(text):
                 if text[at:at + 1] != '"':
                     break
                 field, at = field + '"', at + 1
-            if text[at:at + 1] not in ("", ","):
-                return None
         else:
-            end = text.find(",", at)
-            end = len(text) if end < 0 else end
-            field, at = text[at:end], end
-            if field.count('"') % 2:
-                return None
+            field = ""
+        end = text.find(",", at)
+        end = len(text) if end < 0 else end
+        rest, at = text[at:end], end
+        if rest.count('"') % 2:
+            return None
+        field += rest
         fields.append(field)
         if at >= len(text):
             return fields
@@ -144,6 +145,16 @@ def _brute_force(rows):
     return out
 
 
+def test_quoted_fields_agree_with_the_csv_module(spark):
+    # Fields made up for the test, most of them quoted only in part.
+    lines = ['"LARGE" BOX,1', '"a ""b"" c" d,2', '"x, y" z,"","q"', '"","" w', 'plain,"a" "b",3', '"a"', ',', '"" ,']
+    table = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    found = table.select("i", ex.split_fields(table.line), ex.well_formed(table.line)).orderBy("i").collect()
+    assert [r[1] for r in found] == list(csv.reader(lines)) and all(r[2] for r in found)
+    broken = spark.createDataFrame([('"a" b",1',), ('"a"",1',), ('a"b',), ('"a',)], "line string")
+    assert broken.where(ex.well_formed(broken.line)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 def test_export_tables_match_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
