@@ -15,8 +15,8 @@ Starts come from one of two seedings:
 Lloyd iterations then alternate assignment and per-cluster means.  Each
 iteration is one pass: centroids travel in the task closure, each task finds
 every row's nearest centroid under the current and the previous centroids
-and emits per-cluster sums, sizes and how many rows changed cluster.  Only
-``tasks x k x d`` numbers reach the driver.  The loop stops when no row changes
+and emits per-cluster sums, sizes and how many rows changed cluster.  These
+are added up by cluster, so only ``k x d`` numbers reach the driver.  The loop stops when no row changes
 cluster, so the result is a converged partition: every centroid is the mean
 of its members and every row sits in the cluster of its nearest centroid
 (exact ties go to the lower number).  Clusters are finally numbered
@@ -25,13 +25,14 @@ of its members and every row sits in the cluster of its nearest centroid
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pyspark import RDD, StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -133,8 +134,19 @@ def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def nearest_np(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Index of the nearest centre for each row of ``x``; ties to the lower index."""
-    return squared_distances(x, centres).argmin(axis=1)
+    """Index of the nearest centre for each row of ``x``; ties to the lower index.
+
+    Multiplying out the squares makes this one matrix product.  Rows for which its
+    rounding could decide are compared again by :func:`squared_distances`.
+    """
+    lengths = (centres ** 2).sum(axis=1)
+    score = lengths - 2 * (x @ centres.T)
+    rounding = 8 * np.finfo(float).eps * x.shape[1] * (np.einsum("ij,ij->i", x, x) + lengths.max())
+    nearest = score.argmin(axis=1)
+    unclear = (score > (score.min(axis=1) + rounding)[:, None]).sum(axis=1) < len(centres) - 1
+    if unclear.any():
+        nearest[unclear] = squared_distances(x[unclear], centres).argmin(axis=1)
+    return nearest
 
 
 def _matrix(batch: pa.RecordBatch, d: int) -> np.ndarray:
@@ -148,60 +160,104 @@ def _matrix(batch: pa.RecordBatch, d: int) -> np.ndarray:
     return col.flatten().to_numpy(zero_copy_only=False).astype("float64", copy=False).reshape(len(col), d)
 
 
-_SUMS_SCHEMA = "c INT, sums ARRAY<DOUBLE>, n BIGINT, changed BIGINT"
+def _pack(key: str, d: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if len(b):
+                keys = pa.RecordBatch.from_arrays([b.column(key)], names=["key"])
+                stream = pa.BufferOutputStream()
+                with pa.ipc.new_stream(stream, keys.schema) as writer:
+                    writer.write_batch(keys)
+                yield pa.RecordBatch.from_pydict({"keys": [stream.getvalue().to_pybytes()], "x": [_matrix(b, d).tobytes()]})
+    return run
 
 
-def _step(centres: list[list[float]], prev: list[list[float]] | None):
-    cur_c = np.asarray(centres, dtype="float64")
-    prev_c = np.asarray(prev, dtype="float64") if prev is not None else None
+def blocks(points: DataFrame, key: str) -> RDD:
+    """``points`` as blocks ``(keys, matrix)`` of many rows, kept by the executors for many passes.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        k, d = cur_c.shape
-        sums = np.zeros((k, d))
-        counts = np.zeros(k, dtype="int64")
-        changed = np.zeros(k, dtype="int64")
-        for b in batches:
-            x = _matrix(b, d)
-            if len(x) == 0:
-                continue
-            lab = nearest_np(x, cur_c)
-            moved = lab != nearest_np(x, prev_c) if prev_c is not None else np.ones(len(x), bool)
-            np.add.at(sums, lab, x)
-            counts += np.bincount(lab, minlength=k)
-            changed += np.bincount(lab[moved], minlength=k)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(k, dtype="int32")), pa.array(list(sums), type=pa.list_(pa.float64())),
-             pa.array(counts), pa.array(changed)], names=["c", "sums", "n", "changed"])
+    A pass over blocks costs little more than its arithmetic.  The caller unpersists them.
+    """
+    first = points.select(F.size(_FEATURES)).first()
+    d = int(first[0]) if first else 0
+
+    def unpack(row) -> tuple[pa.Array, np.ndarray]:
+        keys = pa.ipc.open_stream(row["keys"]).read_all().column(0).combine_chunks()
+        return keys, np.frombuffer(row["x"]).reshape(len(keys), d)
+
+    packed = points.select(key, _FEATURES).mapInArrow(_pack(key, d), "keys BINARY, x BINARY")
+    return packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _sums(steps: dict[int, tuple[np.ndarray, np.ndarray | None]]):
+    """Per task, sums, sizes and moved rows of each cluster, for each of several sets of centres."""
+    def run(task: int, rows: Iterator[tuple[pa.Array, np.ndarray]]) -> Iterator[tuple]:
+        found: dict[tuple[int, int], list] = {}
+        for _, x in rows:
+            for s, (centres, prev) in steps.items():
+                lab = nearest_np(x, centres)
+                moved = lab != nearest_np(x, prev) if prev is not None else np.ones(len(x), bool)
+                order = np.argsort(lab, kind="stable")
+                clusters, starts, sizes = np.unique(lab[order], return_index=True, return_counts=True)
+                sums = np.add.reduceat(x[order], starts)
+                changed = np.bincount(lab[moved], minlength=len(centres))
+                for c, total, n in zip(clusters.tolist(), sums, sizes.tolist()):
+                    own = found.setdefault((s, c), [0.0, 0, 0])
+                    own[0], own[1], own[2] = own[0] + total, own[1] + n, own[2] + int(changed[c])
+        for at, own in found.items():
+            yield at, (task, *own)
     return run
 
 
-def lloyd(points: DataFrame, centres: list[list[float]], max_iter: int = 300
-          ) -> tuple[list[list[float]], int, bool]:
-    """Lloyd iterations until no row changes cluster (or ``max_iter``).
+def _total(parts: Iterable[tuple]) -> tuple[np.ndarray, int, int]:
+    """The sum over tasks, in their order, so that reruns agree to the last digit."""
+    ordered = sorted(parts, key=lambda part: part[0])
+    return sum(p[1] for p in ordered), sum(p[2] for p in ordered), sum(p[3] for p in ordered)
+
+
+def lloyd(rows: RDD, starts: Sequence[list[list[float]]], max_iter: int = 300
+          ) -> list[tuple[list[list[float]], int, bool]]:
+    """Lloyd iterations over :func:`blocks` until no row changes cluster (or ``max_iter``), for each set of ``starts``.
 
-    Each iteration is one pass: every task assigns its rows to the nearest
-    current centroid (NumPy over Arrow record batches) and emits per-cluster sums,
-    sizes and how many rows moved since the previous centroids -- ``k`` rows
-    per task, like a map-side combine.  The driver adds them up; an empty
-    cluster keeps its centre.
+    Each iteration is one pass for all sets that have not converged yet: every task
+    assigns its rows to the nearest current centroids and adds them up, and the sums
+    of each cluster are added up over the tasks before they reach the driver.  So it
+    gets one row for each cluster, however many tasks there are.  An empty cluster
+    keeps its centre.
     """
-    feats = points.select(_FEATURES)
-    prev: list[list[float]] | None = None
+    found: dict[int, tuple[list[list[float]], int, bool]] = {}
+    steps = {s: (np.asarray(c, dtype="float64"), None) for s, c in enumerate(starts)}
     for it in range(1, max_iter + 1):
-        parts = feats.mapInArrow(_step(centres, prev), _SUMS_SCHEMA).collect()
-        k, d = len(centres), len(centres[0])
-        sums = np.zeros((k, d))
-        counts = np.zeros(k, dtype="int64")
-        n_changed = 0
-        for r in parts:
-            sums[r["c"]] += np.asarray(r["sums"])
-            counts[r["c"]] += r["n"]
-            n_changed += r["changed"]
-        if prev is not None and n_changed == 0:
-            return centres, it, True
-        new = [list(sums[j] / counts[j]) if counts[j] else list(centres[j]) for j in range(k)]
-        prev, centres = centres, new
-    return centres, max_iter, False
+        clusters = sum(len(c) for c, _ in steps.values())
+        tasks = min(clusters, rows.context.defaultParallelism)
+        totals = dict(rows.mapPartitionsWithIndex(_sums(steps)).groupByKey(tasks).mapValues(_total).collect())
+        for s, (centres, prev) in list(steps.items()):
+            own = {c: totals[s, c] for c in range(len(centres)) if (s, c) in totals}
+            if prev is not None and not any(changed for _, _, changed in own.values()):
+                found[s] = centres.tolist(), it, True
+                del steps[s]
+            else:
+                steps[s] = np.array([own[c][0] / own[c][1] if c in own else centres[c] for c in range(len(centres))]), centres
+        if not steps:
+            break
+    found |= {s: (centres.tolist(), max_iter, False) for s, (centres, _) in steps.items()}
+    return [found[s] for s in range(len(starts))]
+
+
+def _first_keys(rows: RDD, sets: Sequence[list[list[float]]]) -> list[dict[int, object]]:
+    """The smallest key of each cluster that has rows, for each set of centres."""
+    centres = [np.asarray(c, dtype="float64") for c in sets]
+
+    def run(part: Iterator[tuple[pa.Array, np.ndarray]]) -> Iterator[tuple]:
+        least: dict[tuple[int, int], object] = {}
+        for keys, x in part:
+            for s, c in enumerate(centres):
+                found = pa.table({"c": nearest_np(x, c), "key": keys}).group_by("c").aggregate([("key", "min")])
+                for cluster, key in zip(found["c"].to_pylist(), found["key_min"].to_pylist()):
+                    least[s, cluster] = min(key, least.get((s, cluster), key))
+        yield from least.items()
+
+    found = rows.mapPartitions(run).reduceByKey(min, min(sum(map(len, sets)), rows.context.defaultParallelism)).collect()
+    return [{c: key for (at, c), key in found if at == s} for s in range(len(sets))]
 
 
 def _labels(centres: list[list[float]], key: str, out: str):
@@ -255,21 +311,35 @@ def kmeans(features: DataFrame, column: str, key: str, k: int = 3, seed: int = 1
         starts = kmeans_pp_starts(points, k, seed, key, [list(c) for c in distinct])
     else:
         raise ValueError("init must be 'k-means++' or 'k-means||'")
-    iterations = 0
-    while True:
-        centres, passes, converged = lloyd(points, starts, max_iter)
-        iterations += passes
-        if not converged:
-            raise RuntimeError(f"k-means did not converge within {max_iter} passes")
-        # Number clusters by their smallest key.
-        firsts = (nearest_labels(points, centres, key, out="_c")
-                  .groupBy("_c").agg(F.min(key).alias("_first")).collect())
-        order = [r["_c"] for r in sorted(firsts, key=lambda r: r["_first"])]
-        if len(order) == len(centres):
-            return KMeansResult([centres[c] for c in order], iterations, converged)
-        # A cluster that lost all rows starts again from a row away from the other centres,
-        # which always brings rows closer to their centres, so this ends.
-        starts = kmeans_pp_starts(points, len(centres), seed, key, [centres[c] for c in order])
+    return kmeans_sets(points, key, [starts], seed, max_iter)[0]
+
+
+def kmeans_sets(points: DataFrame, key: str, starts: Sequence[list[list[float]]], seed: int = 123,
+                max_iter: int = 300) -> list[KMeansResult]:
+    """One converged k-means for each set of ``starts``, all fitted in the same passes over ``points(key, _x)``."""
+    rows = blocks(points, key)
+    try:
+        results: list[KMeansResult | None] = [None] * len(starts)
+        iterations, waiting = [0] * len(starts), dict(enumerate(starts))
+        while waiting:
+            fits = lloyd(rows, list(waiting.values()), max_iter)
+            if not all(converged for _, _, converged in fits):
+                raise RuntimeError(f"k-means did not converge within {max_iter} passes")
+            # Number clusters by their smallest key.
+            firsts = _first_keys(rows, [centres for centres, _, _ in fits])
+            for s, (centres, passes, converged), first in zip(list(waiting), fits, firsts):
+                iterations[s] += passes
+                order = sorted(first, key=first.get)
+                if len(order) == len(centres):
+                    results[s] = KMeansResult([centres[c] for c in order], iterations[s], converged)
+                    del waiting[s]
+                else:
+                    # A cluster that lost all rows starts again from a row away from the other centres,
+                    # which always brings rows closer to their centres, so this ends.
+                    waiting[s] = kmeans_pp_starts(points, len(centres), seed, key, [centres[c] for c in order])
+        return results
+    finally:
+        rows.unpersist()
 
 
 def assign(features: DataFrame, column: str, result: KMeansResult, out: str = "cluster") -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from basketlens.operators import items
+from basketlens.operators import clustering as km
 
 
 def test_arrays_are_joined_without_a_broadcast(spark, tmp_path):
@@ -15,3 +18,27 @@ def test_arrays_are_joined_without_a_broadcast(spark, tmp_path):
         assert joined.count() == 50
         joined.collect()
         assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_kmeans_sends_one_row_a_cluster_to_the_driver(spark, monkeypatch):
+    points = spark.range(0, 900, 1, 30).select("id", F.array(F.col("id") % 3 * 10.0 + F.col("id") / 1000).alias("_x"))
+    sent = []
+    for kind in (RDD, type(points)):
+        monkeypatch.setattr(kind, "collect", lambda self, f=kind.collect: sent.append(f(self)) or sent[-1])
+    found = km.kmeans(points, "_x", "id", k=3, starts=[[0.0], [10.0], [20.0]])
+    assert np.allclose(np.ravel(found.centroids), [0.4485, 10.4495, 20.4505])
+    assert max(map(len, sent)) == 3
+
+
+def test_several_kmeans_share_their_passes(spark):
+    points = spark.range(0, 400, 1, 5).select("id", F.array(F.col("id") % 7 * 1.0, F.col("id") % 11 * 2.0).alias("_x"))
+    starts = km.kmeans_pp_starts(points, 5, 1, "id")
+    together = km.kmeans_sets(points, "id", [starts[:k] for k in (2, 3, 5)])
+    for k, found in zip((2, 3, 5), together):
+        alone = km.kmeans(points, "_x", "id", k=k, starts=starts[:k])
+        assert np.allclose(found.centroids, alone.centroids) and found.iterations == alone.iterations
+
+
+def test_nearest_centres_are_exact_where_rounding_could_decide():
+    x = np.array([[1e8 + 1.0], [1e8 + 2.0], [1e8 + 1.5]])
+    assert km.nearest_np(x, np.array([[1e8 + 2.0], [1e8 + 1.0], [0.0]])).tolist() == [1, 0, 0]
