@@ -65,6 +65,17 @@ def run_labels(labels: DataFrame, run_id: str | None, out: str = CLUSTER) -> Dat
     return cur.filter(F.col(RUN_ID) == F.lit(run_id)).select(CUSTOMER_ID, F.col(CLUSTER).alias(out))
 
 
+def label_lines(lines: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every line with the other columns of ``labels``, null where its customer has none.
+
+    ``labels`` is a stored table with one row per customer.  Spark splits the lines of a
+    very large customer over several tasks only if both sides are dealt out for this join
+    alone, which the result of another join or an aggregate would not be.
+    """
+    return (lines.join(labels, CUSTOMER_ID, "left")
+            .select(*lines.columns, *[c for c in labels.columns if c != CUSTOMER_ID]))
+
+
 def run_pairs(labels: DataFrame) -> DataFrame:
     """Label pairs of one customer in two runs, ``run_a < run_b``.
 

@@ -217,8 +217,8 @@ LEFT JOIN (SELECT customer_id, cluster FROM ({_CURRENT_SQL}) WHERE run_id = {_la
 def label_lines_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned line with its customer's labels from the latest item and component runs.
 
-    Both runs' labels are first combined into one row per customer, so the
-    lines take part in a single join.
+    Both runs' labels are first combined into one row per customer and written,
+    so the lines take part in a single join.
     """
     catalog, labels = _catalog(spark, data_dir), _labels(spark, data_dir)
     item_run = lab.latest_run(catalog, "items")
@@ -228,10 +228,8 @@ def label_lines_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col(lab.RUN_ID) == F.lit(item_run), F.col(lab.CLUSTER))).alias("threshold_cluster"),
         F.max(F.when(F.col(lab.RUN_ID) == F.lit(pca_run), F.col(lab.CLUSTER))).alias("pca_cluster"))
     stages = Stages(spark, data_dir, "label_lines_with_runs")
-    lines = stages.cleaned()
-    out = (lines.join(per_customer, CUSTOMER_ID, "left")
-           .select(*lines.columns, "threshold_cluster", "pca_cluster"))
-    return stages.table("labelled_lines", lambda: out)
+    both = stages.table("labels", lambda: per_customer)
+    return stages.table("labelled_lines", lambda: lab.label_lines(stages.cleaned(), both))
 
 
 def run_centres(features: DataFrame, labels: DataFrame, column: str = "_x") -> tuple[list[int], list[list[float]]]:

@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
+import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
 from basketlens.operators import items
 from basketlens.operators import clustering as km
+from basketlens.plans import runs
+
+
+@pytest.fixture
+def settings(spark):
+    before = {}
+
+    def put(**values) -> None:
+        for name, value in values.items():
+            name = "spark.sql." + name.replace("__", ".")
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield put
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def test_arrays_are_joined_without_a_broadcast(spark, tmp_path):
@@ -42,3 +61,22 @@ def test_several_kmeans_share_their_passes(spark):
 def test_nearest_centres_are_exact_where_rounding_could_decide():
     x = np.array([[1e8 + 1.0], [1e8 + 2.0], [1e8 + 1.5]])
     assert km.nearest_np(x, np.array([[1e8 + 2.0], [1e8 + 1.0], [0.0]])).tolist() == [1, 0, 0]
+
+
+def test_lines_of_a_very_large_customer_are_labelled_by_several_tasks(spark, tmp_path, settings):
+    at = datetime(2025, 1, 1)
+    customer = F.when(F.col("id") % 2 == 0, 1.0).otherwise((F.col("id") % 500).cast("double"))
+    lines = spark.range(0, 20_000, 1, 8).select(
+        F.md5(F.col("id").cast("string")).alias("invoice_no"), F.lit("A").alias("stock_code"), F.lit("a").alias("description"),
+        F.lit(1).alias("quantity"), F.lit(at).alias("invoice_ts"), F.lit(1.0).alias("unit_price"), customer.alias("customer_id"),
+        F.lit("x").alias("country"), F.lit(at).alias("loaded_at"))
+    lines.write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    spark.range(500).select(F.explode(F.array(F.lit("i"), F.lit("c"))).alias("run_id"), F.col("id").alias("customer_id"),
+                            (F.col("id") % 3).cast("int").alias("cluster"), F.lit(at).alias("assigned_at")).write.parquet(f"{tmp_path}/segment_runs.parquet")
+    spark.createDataFrame([("i", "items", at), ("c", "components", at)], "run_id string, feature_set string, started_at timestamp").write.parquet(
+        f"{tmp_path}/run_catalog.parquet")
+    settings(autoBroadcastJoinThreshold="-1", adaptive__skewJoin__skewedPartitionThresholdInBytes="20000",
+             adaptive__advisoryPartitionSizeInBytes="20000", files__maxPartitionBytes="100000", files__openCostInBytes="1")
+    found = runs.label_lines_with_runs(spark, str(tmp_path))
+    assert found.where("threshold_cluster = customer_id % 3 AND pca_cluster = customer_id % 3").count() == 20_000
+    assert found.where("customer_id = 1").select(F.input_file_name()).distinct().count() > 2
