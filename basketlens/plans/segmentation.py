@@ -23,6 +23,7 @@ from basketlens.functions.columns import BASE_MEASURES, CUSTOMER_ID
 from basketlens.operators import agreement
 from basketlens.operators import clustering as km
 from basketlens.operators import items as item_ops
+from basketlens.operators import labels as lab
 from basketlens.operators.scaling import fit_scaling, scaled_expressions
 from basketlens.plans.stages import WHITEN_FLOOR, Stages
 
@@ -136,9 +137,8 @@ def label_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned line with its customer's item segment and component segment.
 
     The two label tables have one row per customer; they are combined into one
-    ``(customer_id, threshold_cluster, pca_cluster)`` table first, so the lines
-    are joined once.  Adaptive execution broadcasts that table when it is small
-    and splits the partition of a very large customer when it is not.
+    written ``(customer_id, threshold_cluster, pca_cluster)`` table first, so the
+    lines are joined once.
     """
     stages = Stages(spark, data_dir, "label_transactions")
     items_seg = segment_table(stages, "items", "item_segments")
@@ -146,10 +146,8 @@ def label_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = (items_seg.select(CUSTOMER_ID, F.col("cluster").alias("threshold_cluster"))
               .join(pcs_seg.select(CUSTOMER_ID, F.col("cluster").alias("pca_cluster")),
                     CUSTOMER_ID, "full"))
-    lines = stages.cleaned()
-    labelled = lines.join(labels, CUSTOMER_ID, "left").select(*lines.columns, "threshold_cluster",
-                                                              "pca_cluster")
-    return stages.table("labelled_lines", lambda: labelled)
+    both = stages.table("labels", lambda: labels)
+    return stages.table("labelled_lines", lambda: lab.label_lines(stages.cleaned(), both))
 
 
 def compare_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
