@@ -47,16 +47,14 @@ def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending-and-items segmentations into 2 to 10 groups, measured, with the best separated one marked.
 
     All of them start from the same seeded centres, of which each takes as many
-    as it needs.  With too few distinct customers for a number of groups, that
+    as it needs, and are fitted in the same passes over the customers.  With too few distinct customers for a number of groups, that
     number is left out.
     """
     points = _complete_points(Stages(spark, data_dir, "segment_count_sweep"), "base_items")
     starts = [] if points.isEmpty() else km.kmeans_pp_starts(points, max(SEGMENT_COUNTS), SEED, CUSTOMER_ID)
-    found = {}
-    for k in SEGMENT_COUNTS:
-        if k <= len(starts):
-            result = km.kmeans(points, FEATURES, CUSTOMER_ID, k=k, seed=SEED, starts=starts[:k])
-            found[k] = labelling_quality(km.assign(points, FEATURES, result), FEATURES)
+    counts = [k for k in SEGMENT_COUNTS if k <= len(starts)]
+    results = km.kmeans_sets(points, CUSTOMER_ID, [starts[:k] for k in counts], SEED) if counts else []
+    found = {k: labelling_quality(km.assign(points, FEATURES, result), FEATURES) for k, result in zip(counts, results)}
     best = max(found, key=lambda k: (found[k].separation, -k), default=None)
     rows = [(k, cluster, size, centre, q.inertia, q.separation, k == best)
             for k, q in found.items() for cluster, size, centre in zip(q.clusters, q.sizes, q.centres)]
