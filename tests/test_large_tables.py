@@ -9,7 +9,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from basketlens.operators import items
+from basketlens.operators import baskets, items
 from basketlens.operators import clustering as km
 from basketlens.plans import runs
 
@@ -80,3 +80,17 @@ def test_lines_of_a_very_large_customer_are_labelled_by_several_tasks(spark, tmp
     found = runs.label_lines_with_runs(spark, str(tmp_path))
     assert found.where("threshold_cluster = customer_id % 3 AND pca_cluster = customer_id % 3").count() == 20_000
     assert found.where("customer_id = 1").select(F.input_file_name()).distinct().count() > 2
+
+
+def test_carts_are_made_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(code):
+        read.add(1)
+        return code
+
+    lines = spark.range(60).select((F.col("id") % 3).alias("customer_id"), (F.col("id") % 20).cast("string").alias("invoice_no"),
+                                   seen((F.col("id") % 4).cast("string")).alias("stock_code"))
+    baskets.items_bought_together(lines).collect()
+    assert read.value == 60
