@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 
-_WORD = np.uint64(64)
+_EACH_BYTE, _TOP_BITS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+#: The place of set bit number ``r`` of byte ``b``, at ``8 * b + r``.
+_IN_BYTE = np.array([([i for i in range(8) if b >> i & 1] + [0] * 8)[:8] for b in range(256)]).ravel()
+
+
+#: Values looked up at once; with so few, what is worked out for them stays in the processor's cache.
+_AT_ONCE = 8192
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:
@@ -13,19 +19,25 @@ def _packed(bits: np.ndarray) -> np.ndarray:
     return np.concatenate([packed, np.zeros(-len(packed) % 8 + 8, np.uint8)]).view(np.uint64)
 
 
-def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """The place of the set bit number ``rank``; ``before`` counts the set bits ahead of each word."""
-    at = np.searchsorted(before, rank, side="right") - 1
-    word, rest = words[at], rank - before[at]
-    place = at * 64
-    for width in (32, 16, 8, 4, 2, 1):
-        low = word & np.uint64((1 << width) - 1)
-        count = np.bitwise_count(low).astype(np.int64)
-        later = rest >= count
-        rest -= count * later
-        place += width * later
-        word = np.where(later, word >> np.uint64(width), low)
-    return place
+class _Bits:
+    """A row of bits that finds its set bits by their number."""
+
+    def __init__(self, bits: np.ndarray):
+        self.words = _packed(bits)
+        self.before = np.r_[0, np.bitwise_count(self.words).cumsum(dtype=np.int64)[:-1]]  # set bits ahead of each word
+        # Byte i of each number counts the set bits in bytes 0 to i of the word.
+        ones = np.bitwise_count(self.words.view(np.uint8)).reshape(-1, 8)
+        self.in_bytes = np.ascontiguousarray(ones.cumsum(axis=1, dtype=np.uint8)).view(np.uint64).ravel()
+
+    def select(self, rank: np.ndarray) -> np.ndarray:
+        """The place of the set bit number ``rank``."""
+        at = np.searchsorted(self.before, rank, side="right") - 1
+        rest, counts = (rank - self.before[at]).astype(np.uint64), self.in_bytes[at]
+        # The top bit of each byte tells whether its count is at most ``rest``; such bytes come before the bit's.
+        shift = np.bitwise_count(((rest * _EACH_BYTE | _TOP_BITS) - counts) & _TOP_BITS).astype(np.uint64) << np.uint64(3)
+        rest -= (counts << np.uint64(8)) >> shift & np.uint64(255)
+        byte = self.words[at] >> shift & np.uint64(255)
+        return at * 64 + shift.astype(np.int64) + _IN_BYTE[(byte << np.uint64(3) | rest).astype(np.int64)]
 
 
 class EliasFano:
@@ -44,9 +56,7 @@ class EliasFano:
         self.last = top >> self.width
         bits = np.zeros(self.size + self.last + 1, bool)
         bits[high + np.arange(self.size)] = True
-        self.ones, self.zeros = _packed(bits), _packed(~bits)
-        self.ones_before = np.r_[0, np.bitwise_count(self.ones).cumsum(dtype=np.int64)[:-1]]
-        self.zeros_before = np.r_[0, np.bitwise_count(self.zeros).cumsum(dtype=np.int64)[:-1]]
+        self.ones, self.zeros = _Bits(bits), _Bits(~bits)
         low = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, count=self.width, bitorder="little")
         self.lows = _packed(low.ravel())
 
@@ -54,26 +64,30 @@ class EliasFano:
         if not self.width:
             return np.zeros(len(index), np.uint64)
         bit = index.astype(np.uint64) * np.uint64(self.width)
-        word, shift = (bit // _WORD).astype(np.int64), bit % _WORD
+        word, shift = (bit >> np.uint64(6)).astype(np.int64), bit & np.uint64(63)
         # Shifting in two steps leaves nothing of the next word where the shift is zero.
-        both = self.lows[word] >> shift | self.lows[np.minimum(word + 1, len(self.lows) - 1)] << (_WORD - np.uint64(1) - shift) << np.uint64(1)
+        both = self.lows[word] >> shift | self.lows[np.minimum(word + 1, len(self.lows) - 1)] << (np.uint64(63) - shift) << np.uint64(1)
         return both & np.uint64((1 << self.width) - 1)
 
     def get(self, index: np.ndarray) -> np.ndarray:
         """The values at ``index``."""
-        high = _select(self.ones, self.ones_before, index) - index
+        if len(index) > _AT_ONCE:
+            return np.concatenate([self.get(index[i:i + _AT_ONCE]) for i in range(0, len(index), _AT_ONCE)])
+        high = self.ones.select(index) - index
         return high.astype(np.uint64) << np.uint64(self.width) | self._low(index)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The index of each of ``values``, -1 where it does not occur."""
+        if len(values) > _AT_ONCE:
+            return np.concatenate([self.find(values[i:i + _AT_ONCE]) for i in range(0, len(values), _AT_ONCE)])
         values = np.asarray(values, np.uint64)
         if not self.size or not len(values):
             return np.full(len(values), -1)
         high = values >> np.uint64(self.width)
         inside = high <= np.uint64(self.last)
         high = np.where(inside, high, np.uint64(0)).astype(np.int64)
-        end = _select(self.zeros, self.zeros_before, high) - high
-        start = np.where(high > 0, _select(self.zeros, self.zeros_before, np.maximum(high - 1, 0)) - high + 1, 0)
+        end = self.zeros.select(high) - high
+        start = np.where(high > 0, self.zeros.select(np.maximum(high - 1, 0)) - high + 1, 0)
         low = values & np.uint64((1 << self.width) - 1)
         limit, open_ = end.copy(), np.flatnonzero(start < end)
         while len(open_):

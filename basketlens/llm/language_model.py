@@ -86,13 +86,14 @@ class Grams:
     firsts: np.ndarray  # index of each text's first token
     inner: np.ndarray  # tokens that are not the first of their text; these have triples
     pair_of: np.ndarray  # of each token: number of its pair
-    triple_of: np.ndarray  # of each inner token: number of its triple
     pairs: tuple[np.ndarray, np.ndarray]  # of each pair: numbers of its two words
-    triples: tuple[np.ndarray, np.ndarray]  # of each triple: numbers of its first and its last pair
     keys: list[np.ndarray]  # keys of the words, pairs and triples
+    triple_of: np.ndarray | None = None  # of each inner token: number of its triple
+    triples: tuple[np.ndarray, np.ndarray] | None = None  # of each triple: numbers of its first and its last pair
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Grams:
+    def of(cls, texts: pa.Array, longest: int = 3) -> Grams:
+        """The n-grams of ``texts``; without triples if ``longest`` is 2."""
         words, sizes = _words(texts)
         hashes = np.r_[_hashes(words), _END]
         order = np.argsort(hashes)
@@ -109,11 +110,13 @@ class Grams:
         is_first = np.zeros(len(tokens), bool)
         is_first[firsts] = True
         inner = np.flatnonzero(~is_first)
+        pair_keys = _mixed(hashes[pairs[0]], hashes[pairs[1]])
+        if longest < 3:
+            return cls(tokens, firsts, inner, pair_of, pairs, [hashes, pair_keys])
         found, triple_of = np.unique(pair_of[inner - 1] * len(hashes) + tokens[inner], return_inverse=True)
         triples = found // len(hashes), pair_of[_an_example(triple_of, inner, len(found))]
-        pair_keys = _mixed(hashes[pairs[0]], hashes[pairs[1]])
         triple_keys = _mixed(pair_keys[triples[0]], hashes[pairs[1][triples[1]]])
-        return cls(tokens, firsts, inner, pair_of, triple_of, pairs, triples, [hashes, pair_keys, triple_keys])
+        return cls(tokens, firsts, inner, pair_of, pairs, [hashes, pair_keys, triple_keys], triple_of, triples)
 
     def counts(self, training: np.ndarray) -> list[np.ndarray]:
         """How often each word, pair and triple occurs in the training texts."""
@@ -126,9 +129,9 @@ class Grams:
         return np.flatnonzero(shared[self.triples[0]] & shared[self.triples[1]])
 
 
-def _grams(table: pa.Table) -> Grams:
+def _grams(table: pa.Table, longest: int = 3) -> Grams:
     """The n-grams of a block's compressed texts."""
-    return Grams.of(pa.array([zlib.decompress(t.as_buffer()) for t in table.column("text")], pa.large_binary()).cast(pa.large_string()))
+    return Grams.of(pa.array([zlib.decompress(t.as_buffer()) for t in table.column("text")], pa.large_binary()).cast(pa.large_string()), longest)
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
@@ -174,7 +177,8 @@ class Trie:
         p_pair = _level(self.probabilities[1], pair, _level(self.backoffs[0], context, 0) + _level(self.probabilities[0], last, self.unknown))
         longer, shorter = (pair[p] for p in grams.triples)
         triple, known = np.full(len(longer), -1), np.flatnonzero((longer >= 0) & (shorter >= 0))
-        place = shorter[known] - self.first_pair.get(context[grams.triples[1][known]]).astype(np.int64)
+        first_pair = self.first_pair.get(np.arange(self.words.size)).astype(np.int64)
+        place = shorter[known] - first_pair[context[grams.triples[1][known]]]
         triple[known] = self.triples.find(longer[known] * self.fan_out + place)
         p_triple = _level(self.probabilities[2], triple, _level(self.backoffs[1], longer, 0) + p_pair[grams.triples[1]])
         found = p_pair[grams.pair_of]
@@ -183,13 +187,14 @@ class Trie:
 
 
 def _columns_of_bytes(values: np.ndarray) -> bytes:
-    """64-bit numbers with their first bytes side by side, then their second ones ...: those that are all zero compress to nothing."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers with their first bytes side by side, then their second ones ..., compressed: those that are all zero take nothing."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
 def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:
     """The rows of a column that :func:`_columns_of_bytes` wrote."""
-    return [np.ascontiguousarray(np.frombuffer(row.as_buffer(), np.uint8).reshape(8, -1).T).view(np.int64).ravel() for row in column]
+    rows = (pa.CompressedInputStream(pa.BufferReader(row.as_buffer()), "zstd").read() for row in column)
+    return [np.ascontiguousarray(np.frombuffer(row, np.uint8).reshape(8, -1).T).view(np.int64).ravel() for row in rows]
 
 
 def _question(block: int, keys: np.ndarray, counts: np.ndarray, slices: int) -> pa.Table:
@@ -270,9 +275,9 @@ def text_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     vocabulary, total = (known[0] or 0) + (texts > 0), (known[1] or 0) + texts
 
     def ask(table: pa.Table) -> pa.Table:
-        grams = _grams(table)
+        grams = _grams(table, longest=2)
         counts = grams.counts(table.column("training").to_numpy())
-        return _question(table.column("block")[0].as_py(), np.concatenate(grams.keys[:2]), np.concatenate(counts[:2]), slices)
+        return _question(table.column("block")[0].as_py(), np.concatenate(grams.keys), np.concatenate(counts), slices)
 
     def ask_more(table: pa.Table, answers: pa.Table) -> pa.Table:
         grams = _grams(table)

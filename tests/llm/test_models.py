@@ -11,6 +11,7 @@ from itertools import permutations
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +148,19 @@ def test_language_model(spark, size):
     assert language_model.text_scores(docs.limit(0), docs["training"], id_col="id").count() == 0
 
 
+def test_the_first_question_of_a_block_is_small_and_has_no_triples():
+    rng = np.random.default_rng(3)
+    texts = pa.array([" ".join(f"w{i}" for i in rng.zipf(1.3, 200) % 5000) for _ in range(300)], pa.large_string())
+    grams = language_model.Grams.of(texts, longest=2)
+    whole = language_model.Grams.of(texts)
+    assert len(grams.keys) == 2 and all((a == b).all() for a, b in zip(grams.keys, whole.keys))
+    counts, keys = np.concatenate(grams.counts(np.ones(300, bool))), np.concatenate(grams.keys)
+    asked = language_model._question(0, keys, counts, 1)
+    assert len(asked["counts"][0].as_py()) < len(counts) / 2  # of eight bytes each, most of them small
+    found, same = language_model._asked(asked)
+    assert (found[0] == np.sort(keys)).all() and (same == counts[np.argsort(keys)]).all()
+
+
 def test_language_model_with_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = language_model.text_scores(docs, F.lit(False)).collect()
