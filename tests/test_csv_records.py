@@ -49,6 +49,14 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, pieces):
     assert found.rdd.getNumPartitions() > 10 and found.count() == 20_001
 
 
+def test_lines_go_to_python_only_to_be_put_together(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('a,b\n1,"two\nlines"\n')
+    plan = csv_records.records(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # for whole records and for those that cross pieces
+    sent = [line for line in plan.splitlines() if "MapInArrow" in line]
+    assert not any("file" in line for line in sent)  # long names would be sent with every line
+
+
 def test_small_and_large_files_give_the_same_rows(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(TEXT.replace("é\r\n", "é\n").encode())  # line ends of one kind
     small, large = (sorted(map(str, read_text_csv(spark, str(tmp_path), large_file=size).collect())) for size in (10**6, 10))
