@@ -283,11 +283,13 @@ def nearest_labels(points: DataFrame, centres: list[list[float]], key: str,
 def spread(points: DataFrame, key: str) -> DataFrame:
     """``points`` dealt out by ``key`` and checkpointed, for many passes over the same rows.
 
-    There are at least as many partitions as cores, as every pass is bound by CPU.
+    Spark joins small partitions, since a task for a few thousand rows costs more than its
+    arithmetic and every pass pays for it again.  Large tables keep a task for each core or more.
     """
     spark = points.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return points.repartition(parts, key).checkpoint(eager=True)
+    cores = spark.sparkContext.defaultParallelism
+    few = int(spark.conf.get("spark.sql.shuffle.partitions")) < cores
+    return (points.repartition(cores, key) if few else points.repartition(key)).checkpoint(eager=True)
 
 
 def kmeans(features: DataFrame, column: str, key: str, k: int = 3, seed: int = 123,

@@ -49,6 +49,14 @@ def test_kmeans_sends_one_row_a_cluster_to_the_driver(spark, monkeypatch):
     assert max(map(len, sent)) == 3
 
 
+def test_rows_for_kmeans_have_no_more_tasks_than_they_need(spark, settings):
+    settings(shuffle__partitions=200)
+    spread = km.spread(spark.range(5000).select("id", F.array(F.rand(1)).alias("_x")), "id")
+    assert spread.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism and spread.count() == 5000
+    settings(shuffle__partitions=1)
+    assert km.spread(spark.range(5000), "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_several_kmeans_share_their_passes(spark):
     points = spark.range(0, 400, 1, 5).select("id", F.array(F.col("id") % 7 * 1.0, F.col("id") % 11 * 2.0).alias("_x"))
     starts = km.kmeans_pp_starts(points, 5, 1, "id")
